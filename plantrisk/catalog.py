@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantrisk.plans import analytics as A
 from plantrisk.plans import datasets as D
 from plantrisk.sources.raw import RawTables
 
@@ -76,3 +77,135 @@ def facilities(spark: SparkSession, root: str) -> DataFrame:
 
 def naics_codes(spark: SparkSession, root: str) -> DataFrame:
     return D.naics_codes(_raw(spark, root))
+
+
+def facility_accident_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_accident_counts(_raw(spark, root))
+
+
+def accident_impacts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.accident_impacts_by_year(_raw(spark, root))
+
+
+def accident_impacts_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return A.accident_impacts_by_state(_raw(spark, root))
+
+
+def chemical_release_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.chemical_release_summary(_raw(spark, root))
+
+
+def top_facilities_by_accidents(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_facilities_by_accidents(_raw(spark, root))
+
+
+def chemical_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return A.chemical_cooccurrence(_raw(spark, root))
+
+
+def accidents_by_naics_code(spark: SparkSession, root: str) -> DataFrame:
+    return A.accidents_by_naics_code(_raw(spark, root))
+
+
+def accident_rereport_groups(spark: SparkSession, root: str) -> DataFrame:
+    return A.accident_rereport_groups(_raw(spark, root))
+
+
+def dedup_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.dedup_audit_summary(_raw(spark, root))
+
+
+def accident_chemicals_long(spark: SparkSession, root: str) -> DataFrame:
+    return A.accident_chemicals_long(_raw(spark, root))
+
+
+def redated_accident_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return A.redated_accident_candidates(_raw(spark, root))
+
+
+def facilities_by_chemical_latest(spark: SparkSession, root: str) -> DataFrame:
+    return A.facilities_by_chemical_latest(_raw(spark, root))
+
+
+def state_chemical_holdings_latest(spark: SparkSession, root: str) -> DataFrame:
+    return A.state_chemical_holdings_latest(_raw(spark, root))
+
+
+def naics_sector_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.naics_sector_summary(_raw(spark, root))
+
+
+def deregistered_facilities(spark: SparkSession, root: str) -> DataFrame:
+    return A.deregistered_facilities(_raw(spark, root))
+
+
+def county_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.county_summary(_raw(spark, root))
+
+
+def overdue_resubmissions(spark: SparkSession, root: str) -> DataFrame:
+    return A.overdue_resubmissions(_raw(spark, root))
+
+
+def facility_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_risk_profile(_raw(spark, root))
+
+
+def facility_submission_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_submission_timeline(_raw(spark, root))
+
+
+def facility_name_history(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_name_history(_raw(spark, root))
+
+
+def facility_owner_changes(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_owner_changes(_raw(spark, root))
+
+
+def facility_chemical_changes(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_chemical_changes(_raw(spark, root))
+
+
+def reregistered_facilities(spark: SparkSession, root: str) -> DataFrame:
+    return A.reregistered_facilities(_raw(spark, root))
+
+
+def submission_type_mix_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.submission_type_mix_by_year(_raw(spark, root))
+
+
+def validation_lag_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.validation_lag_by_year(_raw(spark, root))
+
+
+def coordinate_discrepancy(spark: SparkSession, root: str) -> DataFrame:
+    return A.coordinate_discrepancy(_raw(spark, root))
+
+
+def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
+    return A.unknown_code_report(_raw(spark, root))
+
+
+def submission_chemicals_long(spark: SparkSession, root: str) -> DataFrame:
+    return A.submission_chemicals_long(_raw(spark, root))
+
+
+def facility_neighbors_within_radius(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_neighbors_within_radius(_raw(spark, root))
+
+
+def facility_company_components(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_company_components(_raw(spark, root))
+
+
+def facility_address_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_address_clusters(_raw(spark, root))
+
+
+def approx_facilities_per_chemical(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_facilities_per_chemical(_raw(spark, root))
+
+
+def approx_held_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_held_quantity_quantiles(_raw(spark, root))

@@ -29,7 +29,7 @@ def iso_date(c: Column | str) -> Column:
     """The first ten characters as a DATE when they form a real calendar day written yyyy-MM-dd,
     else NULL (wrong layout, impossible month or day, or NULL)."""
     d = day(c)
-    return F.when(d.rlike(ISO_DAY_PATTERN), F.try_to_date(d, F.lit("yyyy-MM-dd")))
+    return F.when(d.rlike(ISO_DAY_PATTERN), F.try_to_date(d, "yyyy-MM-dd"))
 
 
 def is_iso_day(c: Column | str) -> Column:

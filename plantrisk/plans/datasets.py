@@ -215,24 +215,29 @@ def accidents(raw: RawTables) -> DataFrame:
     return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _dedup_order()).select(*ACCIDENT_COLUMNS)
 
 
-def report_keys(raw: RawTables, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def report_keys(raw: RawTables, extra: list[str] | tuple[str, ...] = (),
+                filing_extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Narrow report rows for analytics: AccidentHistoryID, SubmissionID, EPAFacilityID,
-    AccidentDate (day), the filing's recency fields and any ``extra`` raw report columns."""
+    AccidentDate (day), the filing's recency fields, ``_has_filing``, any ``extra`` raw report
+    columns and any ``filing_extra`` raw filing columns (NULL for orphan reports)."""
     a = raw.accidents
-    meta = filing_recency(raw).select(
-        F.col("SubmissionID").alias("_sid"), "EPAFacilityID",
-        F.col("ValidationDate").alias("_ValidationDate"), F.col("ReceiptDate").alias("_ReceiptDate"),
+    meta = raw.filings.select(
+        F.col("FacilityID").alias("_sid"), "EPAFacilityID",
+        day("CompletionCheckDate").alias("_ValidationDate"), day("ReceiptDate").alias("_ReceiptDate"),
+        *[F.col(c) for c in filing_extra],
     )
     return a.join(meta, a["FacilityID"] == meta["_sid"], "left").select(
         "AccidentHistoryID", F.col("FacilityID").alias("SubmissionID"), "EPAFacilityID",
         day("AccidentDate").alias("AccidentDate"), "_ValidationDate", "_ReceiptDate",
         F.col("_sid").isNotNull().alias("_has_filing"), *[F.col(c) for c in extra],
+        *[F.col(c) for c in filing_extra],
     )
 
 
-def surviving_reports(raw: RawTables, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def surviving_reports(raw: RawTables, extra: list[str] | tuple[str, ...] = (),
+                      filing_extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The reports kept by deduplication, narrow (see :func:`report_keys`)."""
-    rows = report_keys(raw, extra).where(F.col("_has_filing"))
+    rows = report_keys(raw, extra, filing_extra).where(F.col("_has_filing"))
     return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _dedup_order())
 
 
