@@ -45,15 +45,19 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
+def _key(row: tuple) -> str:
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def rows_of(df) -> list[tuple]:
     """Spark DataFrame rows as sortable, comparable tuples."""
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:
@@ -63,10 +67,13 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
     out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in out), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in out), key=_key)
 
 
 def assert_same_rows(spark_rows, duck, label=""):
     assert len(spark_rows) == len(duck), f"{label}: {len(spark_rows)} rows vs {len(duck)}"
     for a, b in zip(spark_rows, duck):
-        assert a == b, f"{label}: {a} != {b}"
+        same = len(a) == len(b) and all(
+            math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float)
+            else x == y for x, y in zip(a, b))
+        assert same, f"{label}: {a} != {b}"
