@@ -4,10 +4,15 @@ folders under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantrisk.plans import analytics as A
 from plantrisk.plans import datasets as D
+from plantrisk.plans import releases as R
+from plantrisk.plans import views as V
+from plantrisk.session import fresh_dir
 from plantrisk.sources.raw import RawTables
 
 
@@ -209,3 +214,67 @@ def approx_facilities_per_chemical(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_held_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_held_quantity_quantiles(_raw(spark, root))
+
+
+# --------------------------------------------------------------------------- release jobs
+
+
+def export_release(spark: SparkSession, root: str) -> DataFrame:
+    return R.export_release(spark, _raw(spark, root), fresh_dir(spark, "release"))
+
+
+def export_release_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return R.export_release_as_of(spark, _raw(spark, root), fresh_dir(spark, "releases"))
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    base = fresh_dir(spark, "releases")
+    old, new = os.path.join(base, "old"), os.path.join(base, "new")
+    R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), old)
+    R.export_release(spark, raw, new)
+    return R.release_changes(spark, old, new, os.path.join(base, "changes"))
+
+
+def diff_facilities_release(spark: SparkSession, root: str) -> DataFrame:
+    return R.diff_published(_raw(spark, root), "facilities").flat()
+
+
+def diff_submissions_release(spark: SparkSession, root: str) -> DataFrame:
+    return R.diff_published(_raw(spark, root), "submissions").flat()
+
+
+def diff_accidents_release(spark: SparkSession, root: str) -> DataFrame:
+    return R.diff_published(_raw(spark, root), "accidents").flat()
+
+
+def diff_accidents_with_duplicates_release(spark: SparkSession, root: str) -> DataFrame:
+    return R.diff_published(_raw(spark, root), "accidents-with-duplicates").flat()
+
+
+def release_change_column_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.release_change_column_counts(_raw(spark, root))
+
+
+def diff_naics_codes(spark: SparkSession, root: str) -> DataFrame:
+    return R.diff_naics_codes(_raw(spark, root))
+
+
+def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    return R.ingest_raw_tables(spark, root, fresh_dir(spark, "lake"))
+
+
+def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    return R.validate_raw_tables(spark, _raw(spark, root), fresh_dir(spark, "quarantine"))
+
+
+def csv_release_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return R.csv_release_roundtrip(spark, _raw(spark, root), fresh_dir(spark, "roundtrip"))
+
+
+def incremental_release_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return R.incremental_release_refresh(spark, _raw(spark, root), fresh_dir(spark, "facilities-table"))
+
+
+def register_named_views(spark: SparkSession, root: str) -> DataFrame:
+    return V.register_named_views(spark, _raw(spark, root))

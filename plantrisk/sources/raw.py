@@ -57,11 +57,10 @@ class RawTables:
             naics_prior=prior,
         )
 
-    def as_of(self, cutoff: str) -> "RawTables":
-        """The database as it stood before ``cutoff``: filings received earlier (by receipt text),
-        their processes and accident reports, and the child rows of those; the prior code list
-        becomes the code table. Each child filter is a left-semi join, so only keys move."""
-        filings = self.filings.where(F.col("ReceiptDate") < F.lit(cutoff))
+    def restricted_to(self, filings: DataFrame) -> "RawTables":
+        """The database holding only the given filings (rows of ``filings``), their processes and
+        accident reports, and the child rows of those. Each step is a left-semi join, so only
+        keys move; code tables are unchanged."""
         kept_ids = filings.select(F.col("FacilityID"))
         processes = self.processes.join(kept_ids, "FacilityID", "left_semi")
         accidents = self.accidents.join(kept_ids, "FacilityID", "left_semi")
@@ -75,9 +74,14 @@ class RawTables:
             process_naics=self.process_naics.join(process_ids, "ProcessID", "left_semi"),
             process_chemicals=self.process_chemicals.join(process_ids, "ProcessID", "left_semi"),
             accident_chemicals=self.accident_chemicals.join(report_ids, "AccidentHistoryID", "left_semi"),
-            naics=self.naics_prior if self.naics_prior is not None else self.naics,
         )
 
+    def as_of(self, cutoff: str) -> "RawTables":
+        """The database as it stood before ``cutoff``: filings received earlier (receipt text below
+        the cut-off, NULL excluded) with their rows, and the prior code list as the code table."""
+        old = self.restricted_to(self.filings.where(F.col("ReceiptDate") < F.lit(cutoff)))
+        return dataclasses.replace(old, naics=self.naics_prior if self.naics_prior is not None else self.naics)
+
     def tables(self) -> dict[str, DataFrame]:
         """Lake name -> DataFrame, for jobs that treat every raw table alike."""
         out = {
