@@ -39,15 +39,19 @@ RELEASE_ORDER = {
 }
 
 
+# Builders of the five published outputs, by release file name.
+PUBLISHED = {
+    "facilities": D.facilities,
+    "submissions": D.submissions,
+    "accidents": D.accidents,
+    "accidents-with-duplicates": D.accident_entries,
+    "naics-codes": D.naics_codes,
+}
+
+
 def published(raw: RawTables) -> dict[str, DataFrame]:
     """The five published outputs, by release file name."""
-    return {
-        "facilities": D.facilities(raw),
-        "submissions": D.submissions(raw),
-        "accidents": D.accidents(raw),
-        "accidents-with-duplicates": D.accident_entries(raw),
-        "naics-codes": D.naics_codes(raw),
-    }
+    return {name: build(raw) for name, build in PUBLISHED.items()}
 
 
 def check_lookups(raw: RawTables) -> None:
@@ -105,8 +109,8 @@ def release_changes(spark: SparkSession, old_release: str, new_release: str, out
 def diff_published(raw: RawTables, dataset: str, cutoff: str = DEFAULT_AS_OF) -> KeyedDiff:
     """Keyed diff of one published output between the as-of-``cutoff`` release and the current
     one, compared as release text (no files involved)."""
-    old = published(raw.as_of(cutoff))[dataset]
-    new = published(raw)[dataset]
+    old = PUBLISHED[dataset](raw.as_of(cutoff))
+    new = PUBLISHED[dataset](raw)
     return keyed_diff(as_text(old), as_text(new), RELEASE_KEYS[dataset])
 
 
@@ -232,7 +236,7 @@ def csv_release_roundtrip(spark: SparkSession, raw: RawTables, out_root: str) ->
     attempt = lake.new_attempt(out_root)
     results = []
     for name in ("facilities", "submissions"):
-        df = published(raw)[name]
+        df = PUBLISHED[name](raw)
         path = os.path.join(attempt, name)
         written = write_csv(df, path, RELEASE_ORDER[name]())
         back = read_csv_text(spark, path)
