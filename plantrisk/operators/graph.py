@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantrisk.session import checkpoint_root
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
                          nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -22,6 +24,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     without edges (they are their own component). Returns ``(left_labels, right_labels)`` with
     columns ``(left, label)`` and ``(right, label)``.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
     seed = e.select("_l")
     if nodes is not None:

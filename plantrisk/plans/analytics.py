@@ -23,6 +23,7 @@ from plantrisk.functions.geo import EARTH_RADIUS_KM, haversine_km
 from plantrisk.functions.text import address_key, normalize_name, zip5
 from plantrisk.operators.graph import bipartite_components
 from plantrisk.operators.lookup import bounded_broadcast
+from plantrisk.operators.sequence import group_sequence
 from plantrisk.plans import datasets as D
 from plantrisk.sources.raw import RawTables
 
@@ -57,17 +58,21 @@ def held_by_filing(raw: RawTables, filings: DataFrame) -> DataFrame:
     return known_held_chemicals(raw).join(procs, "ProcessID")
 
 
-def filing_sequence(raw: RawTables, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Filings of non-NULL facilities with ``seq`` (1-based), ``prev_submission_id`` and
-    ``_prev_receipt`` in each facility's filing order. Window over the facility key; the sort
-    spills to disk, so a facility with very many filings stays within memory."""
+def filing_sequence(raw: RawTables, extra: dict[str, Column] | None = None, lag: list[str] = (),
+                    lead: list[str] = ()) -> DataFrame:
+    """Filings of non-NULL facilities in each facility's filing order with ``seq`` (1-based),
+    ``prev_submission_id``, ``_prev_receipt``, ``prev_<c>`` for ``lag`` and ``next_<c>`` for
+    ``lead`` columns (``extra`` adds named columns first). Built with
+    :func:`plantrisk.operators.sequence.group_sequence`, so a facility with a very large share of
+    all filings is split across tasks instead of landing in one window partition."""
+    extra = extra or {}
     f = raw.filings.where(F.col("EPAFacilityID").isNotNull()).select(
-        "FacilityID", "EPAFacilityID", day("ReceiptDate").alias("_receipt"), *extra)
-    w = Window.partitionBy("EPAFacilityID").orderBy(F.col("_receipt").asc_nulls_first(),
-                                                    F.col("FacilityID").asc())
-    return (f.withColumn("seq", F.row_number().over(w))
-             .withColumn("prev_submission_id", F.lag("FacilityID").over(w))
-             .withColumn("_prev_receipt", F.lag("_receipt").over(w)))
+        "FacilityID", "EPAFacilityID", day("ReceiptDate").alias("_receipt"),
+        *[c.alias(name) for name, c in extra.items()])
+    order = [F.col("_receipt").asc_nulls_first(), F.col("FacilityID").asc()]
+    seq = group_sequence(f, "EPAFacilityID", order, lag=["FacilityID", "_receipt", *lag], lead=list(lead))
+    return (seq.withColumnRenamed("prev_FacilityID", "prev_submission_id")
+               .withColumnRenamed("prev__receipt", "_prev_receipt"))
 
 
 def _finite(c: Column) -> Column:
@@ -327,31 +332,32 @@ def facility_submission_timeline(raw: RawTables) -> DataFrame:
 
 
 def facility_name_history(raw: RawTables) -> DataFrame:
-    """Runs of consecutive filings with the same exact name (NULL equal to NULL), one row each."""
-    seq = filing_sequence(raw, extra=["FacilityName"])
-    w = Window.partitionBy("EPAFacilityID").orderBy("seq")
-    prev_name = F.lag("FacilityName").over(w)
-    starts = seq.withColumn("_new", F.when((F.col("seq") == 1) | ~F.col("FacilityName").eqNullSafe(prev_name), 1)
-                            .otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("EPAFacilityID", "_run").agg(
-        F.first("FacilityName").alias("FacName"),
-        F.min_by("FacilityID", "seq").alias("from_submission_id"),
-        F.max_by("FacilityID", "seq").alias("to_submission_id"),
-        F.min_by("_receipt", "seq").alias("from_receipt"),
-        F.max_by("_receipt", "seq").alias("to_receipt"),
-        F.count(F.lit(1)).alias("filings"),
-    ).drop("_run")
+    """Runs of consecutive filings with the same exact name (NULL equal to NULL), one row each.
+    A run starts where the name differs from the previous filing's and ends where it differs from
+    the next one's; the k-th start and the k-th end of a facility delimit its k-th run. Every
+    step is a skew-safe sequence, so a facility's rows never need to meet in one task."""
+    seq = filing_sequence(raw, extra={"FacilityName": F.col("FacilityName")}, lag=["FacilityName"],
+                          lead=["FacilityID", "FacilityName"])
+    starts = seq.where((F.col("seq") == 1) | ~F.col("FacilityName").eqNullSafe(F.col("prev_FacilityName")))
+    ends = seq.where(F.col("next_FacilityID").isNull() | ~F.col("FacilityName").eqNullSafe(F.col("next_FacilityName")))
+    s = group_sequence(starts.select("EPAFacilityID", "FacilityID", "FacilityName", "_receipt", "seq"),
+                       "EPAFacilityID", [F.col("seq").asc()], seq="_run")
+    e = group_sequence(ends.select("EPAFacilityID", F.col("FacilityID").alias("to_submission_id"),
+                                   F.col("_receipt").alias("to_receipt"), F.col("seq").alias("_end")),
+                       "EPAFacilityID", [F.col("_end").asc()], seq="_run")
+    runs = s.join(e, ["EPAFacilityID", "_run"])
+    return runs.select("EPAFacilityID", F.col("FacilityName").alias("FacName"),
+                       F.col("FacilityID").alias("from_submission_id"), "to_submission_id",
+                       F.col("_receipt").alias("from_receipt"), "to_receipt",
+                       (F.col("_end") - F.col("seq") + 1).cast("bigint").alias("filings"))
 
 
 def facility_owner_changes(raw: RawTables) -> DataFrame:
     """Filings whose normalised parent company differs from the facility's previous filing."""
-    seq = filing_sequence(raw, extra=["ParentCompanyName"]).withColumn("_owner", normalize_name("ParentCompanyName"))
-    w = Window.partitionBy("EPAFacilityID").orderBy("seq")
-    rows = seq.withColumn("old_owner", F.lag("_owner").over(w))
-    return rows.where((F.col("seq") > 1) & ~F.col("_owner").eqNullSafe(F.col("old_owner"))).select(
+    seq = filing_sequence(raw, extra={"_owner": normalize_name("ParentCompanyName")}, lag=["_owner"])
+    return seq.where((F.col("seq") > 1) & ~F.col("_owner").eqNullSafe(F.col("prev__owner"))).select(
         F.col("FacilityID").alias("SubmissionID"), "EPAFacilityID", "prev_submission_id",
-        "old_owner", F.col("_owner").alias("new_owner"))
+        F.col("prev__owner").alias("old_owner"), F.col("_owner").alias("new_owner"))
 
 
 def facility_chemical_changes(raw: RawTables) -> DataFrame:
