@@ -115,15 +115,22 @@ def filing_recency(raw: RawTables) -> DataFrame:
     )
 
 
-def latest_filing_ids(raw: RawTables) -> DataFrame:
-    """Per EPAFacilityID (NULL is one facility): the latest filing's SubmissionID and the number
-    of filings. One map-side combined aggregate over narrow rows."""
-    return (
-        filing_recency(raw)
-        .groupBy("EPAFacilityID")
-        .agg(F.count(F.lit(1)).alias("_filings"), argmax_struct(*RECENCY_COLUMNS).alias("_latest"))
-        .select("EPAFacilityID", F.col("_latest.SubmissionID").alias("SubmissionID"), "_filings")
-    )
+def latest_filing_ids(raw: RawTables, with_count: bool = True) -> DataFrame:
+    """Per EPAFacilityID (NULL is one facility): the latest filing's SubmissionID and, with
+    ``with_count``, the number of filings (``_filings``). One map-side combined aggregate over
+    narrow rows."""
+    aggs = [argmax_struct(*RECENCY_COLUMNS).alias("_latest")]
+    if with_count:
+        aggs.append(F.count(F.lit(1)).alias("_filings"))
+    out = filing_recency(raw).groupBy("EPAFacilityID").agg(*aggs)
+    return out.select("EPAFacilityID", F.col("_latest.SubmissionID").alias("SubmissionID"),
+                      *(["_filings"] if with_count else []))
+
+
+def latest_filing_keys(raw: RawTables) -> DataFrame:
+    """SubmissionIDs of the facilities' latest filings. Always built the same way, so the several
+    roll-ups restricted to them share one computed exchange."""
+    return latest_filing_ids(raw, with_count=False).select("SubmissionID")
 
 
 def _restrict(df: DataFrame, col: str, only: DataFrame | None) -> DataFrame:
@@ -342,8 +349,7 @@ def submissions_by_facility(raw: RawTables) -> DataFrame:
 def latest_submissions_by_facility(raw: RawTables) -> DataFrame:
     """Per facility (NULL is one): the submissions row of its latest filing. Roll-ups are
     computed for the winning filings only."""
-    winners = latest_filing_ids(raw).select("SubmissionID")
-    return submissions(raw, only=winners).select(*LATEST_SUBMISSION_COLUMNS)
+    return submissions(raw, only=latest_filing_keys(raw)).select(*LATEST_SUBMISSION_COLUMNS)
 
 
 def facilities(raw: RawTables) -> DataFrame:
@@ -352,7 +358,7 @@ def facilities(raw: RawTables) -> DataFrame:
     winners = latest_filing_ids(raw)
     meta = submission_meta(raw)
     base = winners.join(meta.drop("EPAFacilityID"), "SubmissionID")
-    rows = _rolled_up(base, raw, winners.select("SubmissionID"))
+    rows = _rolled_up(base, raw, latest_filing_keys(raw))
     return rows.select(
         "EPAFacilityID",
         F.col("FacName").alias("Name"),
