@@ -231,8 +231,8 @@ def release_changes(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     base = fresh_dir(spark, "releases")
     old, new = os.path.join(base, "old"), os.path.join(base, "new")
-    R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), old)
-    R.export_release(spark, raw, new)
+    R.run_concurrently({"old": lambda: R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), old),
+                        "new": lambda: R.export_release(spark, raw, new)})
     return R.release_changes(spark, old, new, os.path.join(base, "changes"))
 
 

@@ -8,6 +8,8 @@ DataFrame describing what it wrote, built from counts gathered *during* the writ
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,18 @@ PUBLISHED = {
 }
 
 
+# Upper bound on Spark jobs a release job submits at the same time.
+MAX_CONCURRENT_JOBS = 8
+
+
+def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs (one driver thread each), so their stages
+    share the cluster instead of queueing behind each other. Results keep the tasks' order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), MAX_CONCURRENT_JOBS))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def published(raw: RawTables) -> dict[str, DataFrame]:
     """The five published outputs, by release file name."""
     return {name: build(raw) for name, build in PUBLISHED.items()}
@@ -66,8 +80,9 @@ def export_release(spark: SparkSession, raw: RawTables, release_root: str) -> Da
     Returns (dataset, rows)."""
     check_lookups(raw)
     attempt = lake.new_attempt(release_root)
-    counts = {name: write_csv(df, os.path.join(attempt, name), RELEASE_ORDER[name]())
-              for name, df in published(raw).items()}
+    counts = run_concurrently({
+        name: (lambda df=df, name=name: write_csv(df, os.path.join(attempt, name), RELEASE_ORDER[name]()))
+        for name, df in published(raw).items()})
     lake.commit(spark, release_root, attempt, counts)
     return spark.createDataFrame(list(counts.items()), "dataset string, rows long")
 
@@ -92,15 +107,18 @@ def release_changes(spark: SparkSession, old_release: str, new_release: str, out
         raise ValueError("release_changes needs an output location")
     old, new = read_release(spark, old_release), read_release(spark, new_release)
     attempt = lake.new_attempt(out_root)
-    results = []
-    for name, key in RELEASE_KEYS.items():
+
+    def compare(name: str, key: str) -> tuple:
         diff = keyed_diff(old[name], new[name], key)
-        obs = Observation(f"changes-{name}")
-        kinds = {k: F.count(F.when(F.col("section") == k, 1)).alias(k) for k in ("added", "removed", "changed")}
-        diff.change_set().observe(obs, *kinds.values()).write.mode("errorifexists").json(os.path.join(attempt, name))
+        obs = Observation(f"changes-{name}-{uuid.uuid4().hex[:8]}")
+        kinds = [F.count(F.when(F.col("section") == k, 1)).alias(k) for k in ("added", "removed", "changed")]
+        diff.change_set().observe(obs, *kinds).write.mode("errorifexists").json(os.path.join(attempt, name))
         m = obs.get
-        results.append((name, int(m["added"]), int(m["removed"]), int(m["changed"]),
-                        len(diff.columns_added), len(diff.columns_removed)))
+        return (name, int(m["added"]), int(m["removed"]), int(m["changed"]),
+                len(diff.columns_added), len(diff.columns_removed))
+
+    results = list(run_concurrently({name: (lambda n=name, k=key: compare(n, k))
+                                     for name, key in RELEASE_KEYS.items()}).values())
     lake.commit(spark, out_root, attempt, {r[0]: r[1:4] for r in results})
     return spark.createDataFrame(
         results, "dataset string, added long, removed long, changed long, columns_added long, columns_removed long")
@@ -156,12 +174,14 @@ def ingest_raw_tables(spark: SparkSession, source_root: str, lake_root: str) ->
     """Land every raw table under its declared schema as Parquet in a new attempt folder of
     ``lake_root`` (a rerun commits a new attempt, never appends). Returns (table, rows)."""
     attempt = lake.new_attempt(lake_root)
-    counts = []
-    for name in RAW_SCHEMAS:
+
+    def land(name: str) -> int:
         df = read_table(spark, source_root, name)
-        obs = Observation(f"ingest-{name}")
+        obs = Observation(f"ingest-{name}-{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(os.path.join(attempt, name))
-        counts.append((name, int(obs.get["rows"])))
+        return int(obs.get["rows"])
+
+    counts = list(run_concurrently({name: (lambda n=name: land(n)) for name in RAW_SCHEMAS}).items())
     lake.commit(spark, lake_root, attempt, dict(counts))
     return spark.createDataFrame(counts, "table string, rows long")
 
@@ -215,12 +235,15 @@ def validate_raw_tables(spark: SparkSession, raw: RawTables, quarantine_root: st
     (``<attempt>/<table>/<rule>``). Raises after writing when a code table repeats a key.
     Returns (table, rule, rows), zero counts included."""
     attempt = lake.new_attempt(quarantine_root)
-    counts = []
-    for table, rule, bad in validation_rules(raw):
-        obs = Observation(f"{table}-{rule}")
+
+    def quarantine(table: str, rule: str, bad: DataFrame) -> tuple:
+        obs = Observation(f"{table}-{rule}-{uuid.uuid4().hex[:8]}")
         bad.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             os.path.join(attempt, table, rule))
-        counts.append((table, rule, int(obs.get["rows"])))
+        return (table, rule, int(obs.get["rows"]))
+
+    counts = list(run_concurrently({f"{t}/{r}": (lambda t=t, r=r, b=b: quarantine(t, r, b))
+                                    for t, r, b in validation_rules(raw)}).values())
     lake.commit(spark, quarantine_root, attempt, {f"{t}/{r}": n for t, r, n in counts})
     if fail_on_duplicate_lookup:
         bad = [f"{t}: {n} rows" for t, r, n in counts if t in LOOKUP_KEYS and r == "duplicate_key" and n]
