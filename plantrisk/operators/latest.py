@@ -1,8 +1,9 @@
 """Latest-row selection and batch deduplication.
 
-Both are ranking windows filtered to rank 1. Spark plans such a filter with a map-side
-``WindowGroupLimit``, so every map task keeps only its local leaders before the shuffle and a key
-that owns a large share of the rows does not arrive whole in one task.
+``latest_per_key`` is a ranking window filtered to rank 1, which Spark plans with a map-side
+``WindowGroupLimit`` (each map task keeps only its local leader before the shuffle).
+``latest_batch`` keeps whole tied batches, so it aggregates the winner per key map-side and keeps
+rows by a semi join instead of ranking a hot key in one task.
 """
 
 from __future__ import annotations
@@ -23,18 +24,24 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_batch(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Every row tied for first in ``order`` within its key, so a whole batch (all reports of the
-    winning filing) survives. Rows with a NULL key never survive: equality never matches NULL."""
+def latest_batch(df: DataFrame, keys: list[str], recency_cols: list[str], batch: str) -> DataFrame:
+    """Every row of the winning batch within its key: the batch (value of ``batch``) whose row
+    comes first by ``recency_cols``, each descending with NULLs last; the recency fields must be
+    the same for all rows of one batch (here: a filing's validation day, receipt day and id).
+    Rows with a NULL key never survive, since equality never matches NULL.
+
+    The winner per key is a ``max(struct(...))`` aggregate, combined map-side, and the rows are
+    kept by a left-semi join on (key, winning batch). A key holding a large share of the rows is
+    therefore never ranked in one task; the semi join's large side is split by adaptive skew-join
+    handling when one (key, batch) is hot."""
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.where(not_null)
-              .withColumn("_rk", F.rank().over(w))
-              .where(F.col("_rk") == 1)
-              .drop("_rk"))
+    rows = df.where(not_null)
+    winners = (rows.groupBy(*keys).agg(argmax_struct(*recency_cols).alias("_win"))
+               .select(*keys, F.col(f"_win.{batch}").alias(batch)))
+    return rows.join(winners, [*keys, batch], "left_semi")
 
 
 def argmax_struct(*cols: str) -> Column:

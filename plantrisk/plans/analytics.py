@@ -208,26 +208,33 @@ def accident_chemicals_long(raw: RawTables) -> DataFrame:
 
 def redated_accident_candidates(raw: RawTables, max_gap_days: int = 20) -> DataFrame:
     """Pairs of reports of one facility in different filings whose valid days differ by 1 to
-    ``max_gap_days`` and whose chemical lists are equal and non-NULL. A range join: reports are
-    bucketed by day into windows ``max_gap_days + 1`` wide and one side is copied to the
-    neighbouring buckets, so only pairs close in time are ever formed."""
+    ``max_gap_days`` and whose chemical lists are equal and non-NULL.
+
+    Re-reports of one accident share a day, so pairing reports directly would form every
+    same-day pair only to drop it. Instead the distinct (facility, list, day) keys are paired
+    first, by a range join on day buckets ``max_gap_days + 1`` wide (one side copied to the
+    neighbouring buckets), and only then expanded to the reports of the two days, so every
+    formed report pair is either output or differs only in sharing a filing."""
     width = max_gap_days + 1
     entries = D.accident_entries(raw).select("AccidentHistoryID", "EPAFacilityID", "SubmissionID",
                                              "AccidentDate", "AccidentChemicals")
     r = (entries.where(F.col("EPAFacilityID").isNotNull() & F.col("AccidentChemicals").isNotNull())
          .withColumn("_d", iso_date("AccidentDate")).where(F.col("_d").isNotNull())
-         .withColumn("_day", F.datediff(F.col("_d"), F.lit("1970-01-01").cast("date")))
-         .withColumn("_bucket", F.floor(F.col("_day") / width)))
-    a = r.select(F.col("AccidentHistoryID").alias("id_a"), "EPAFacilityID", "AccidentChemicals",
-                 F.col("SubmissionID").alias("_sa"), F.col("_day").alias("_da"), "_bucket")
-    b = (r.select(F.col("AccidentHistoryID").alias("id_b"), "EPAFacilityID", "AccidentChemicals",
-                  F.col("SubmissionID").alias("_sb"), F.col("_day").alias("_db"),
-                  F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)).alias("_bucket")))
-    pairs = a.join(b, ["EPAFacilityID", "AccidentChemicals", "_bucket"]).where(
-        (F.col("id_a") < F.col("id_b")) & (F.col("_sa") != F.col("_sb"))
-        & (F.abs(F.col("_da") - F.col("_db")).between(1, max_gap_days)))
-    return pairs.select("id_a", "id_b", "EPAFacilityID",
-                        F.abs(F.col("_da") - F.col("_db")).cast("int").alias("day_gap"))
+         .select("AccidentHistoryID", "EPAFacilityID", "SubmissionID", "AccidentChemicals",
+                 F.datediff(F.col("_d"), F.lit("1970-01-01").cast("date")).alias("_day")))
+    key = ["EPAFacilityID", "AccidentChemicals"]
+    days = r.select(*key, "_day").distinct().withColumn("_bucket", F.floor(F.col("_day") / width))
+    lo = days.select(*key, F.col("_day").alias("_d1"), "_bucket")
+    hi = days.select(*key, F.col("_day").alias("_d2"),
+                     F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)).alias("_bucket"))
+    day_pairs = (lo.join(hi, [*key, "_bucket"])
+                 .where(((F.col("_d2") - F.col("_d1")) >= 1) & ((F.col("_d2") - F.col("_d1")) <= max_gap_days))
+                 .drop("_bucket"))
+    a = r.select(*key, F.col("_day").alias("_d1"), F.col("AccidentHistoryID").alias("_ia"), F.col("SubmissionID").alias("_sa"))
+    b = r.select(*key, F.col("_day").alias("_d2"), F.col("AccidentHistoryID").alias("_ib"), F.col("SubmissionID").alias("_sb"))
+    pairs = day_pairs.join(a, [*key, "_d1"]).join(b, [*key, "_d2"]).where(F.col("_sa") != F.col("_sb"))
+    return pairs.select(F.least("_ia", "_ib").alias("id_a"), F.greatest("_ia", "_ib").alias("id_b"), "EPAFacilityID",
+                        (F.col("_d2") - F.col("_d1")).cast("int").alias("day_gap"))
 
 
 # --------------------------------------------------------------------------- latest-filing views

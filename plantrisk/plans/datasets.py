@@ -14,7 +14,8 @@ Plan shape, chosen for very large inputs:
   heavily skewed chemical id out of any shuffle;
 * "latest" uses ``max(struct(...))`` aggregates (map-side combined, immune to a facility that owns
   a large share of filings) and only the winners' attributes are joined back;
-* deduplication is one ranking window with a map-side group limit;
+* deduplication aggregates the winning filing per facility-day map-side and keeps its reports
+  with a semi join;
 * no dataset sorts; published order is applied by the CSV writer only.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from plantrisk.functions.dates import day, hhmm
 from plantrisk.functions.text import quantity_item
-from plantrisk.operators.latest import argmax_struct, latest_batch, recency
+from plantrisk.operators.latest import argmax_struct, latest_batch
 from plantrisk.operators.lookup import bounded_broadcast
 from plantrisk.operators.rollup import distinct_sorted_list, ordered_list
 from plantrisk.schemas import ACCIDENT_PASSTHROUGH_NAMES
@@ -211,15 +212,15 @@ def accident_entries(raw: RawTables) -> DataFrame:
     return _accident_rows(raw).select(*ACCIDENT_COLUMNS)
 
 
-def _dedup_order():
-    return recency("_ValidationDate", "_ReceiptDate", "SubmissionID")
+# Recency of the filing behind a report row, and the column naming that filing.
+_DEDUP_RECENCY = ["_ValidationDate", "_ReceiptDate", "SubmissionID"]
 
 
 def accidents(raw: RawTables) -> DataFrame:
     """Deduplicated accidents: for each (facility, accident day), every report of the latest
     filing that reports that day. Reports without a filing, facility or day are dropped."""
     rows = _accident_rows(raw)
-    return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _dedup_order()).select(*ACCIDENT_COLUMNS)
+    return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _DEDUP_RECENCY, "SubmissionID").select(*ACCIDENT_COLUMNS)
 
 
 def report_keys(raw: RawTables, extra: list[str] | tuple[str, ...] = (),
@@ -245,7 +246,7 @@ def surviving_reports(raw: RawTables, extra: list[str] | tuple[str, ...] = (),
                       filing_extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The reports kept by deduplication, narrow (see :func:`report_keys`)."""
     rows = report_keys(raw, extra, filing_extra).where(F.col("_has_filing"))
-    return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _dedup_order())
+    return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _DEDUP_RECENCY, "SubmissionID")
 
 
 def accident_date_latest_submissions(raw: RawTables) -> DataFrame:
