@@ -1,11 +1,12 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
-
-Nodes on the left (for example facility ids) link to nodes on the right (for example company names
-or addresses). Each left node's label converges to the smallest left node of its component. Every
-round is two joins and two map-side combined ``min`` aggregates over the edge list; the label table
-is checkpointed to the session's shared checkpoint folder each round so lineage stays short and a
-lost executor only replays one round. The loop runs until no label changes, so the answer is exact
-however long the chains are.
+"""Connected components with alternating large-star and small-star rounds.
+
+The algorithm of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii ("Connected Components in
+MapReduce and Beyond", 2014) rewires the edge list until every component is a star around its
+smallest node; it needs O(log^2 n) rounds whatever the graph's diameter, where plain label
+propagation needs as many rounds as the longest chain. Each step is one map-side combined ``min``
+aggregate and one join on the edge list; the edge list is checkpointed to the session's shared
+checkpoint folder every round, so lineage stays short and a lost executor replays one round only.
+The loop runs until a round changes nothing, so the answer is exact.
 """
 
 from __future__ import annotations
@@ -16,30 +17,63 @@ from pyspark.sql import functions as F
 from plantrisk.session import checkpoint_root
 
 
+def _undirected(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Edges as (a, b) with a < b, self-loops and repeats removed."""
+    return (df.where(F.col(x) != F.col(y))
+            .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Every node links its larger neighbours to the smallest node of its neighbourhood."""
+    both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        e.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    m = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
+    return _undirected(both.join(m, "u").where(F.col("v") > F.col("u")), "v", "m")
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    m = e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
+    linked = e.join(m, e["b"] == m["u"]).select(F.col("a").alias("x"), F.col("m").alias("y"))
+    return _undirected(linked.unionByName(m.select(F.col("u").alias("x"), F.col("m").alias("y"))), "x", "y")
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, root) for every node of the undirected graph ``edges(src, dst)`` (non-NULL, string
+    or other orderable ids); ``root`` is the smallest node of the node's component."""
+    checkpoint_root(edges.sparkSession)
+    e = _undirected(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")), "s", "d").checkpoint()
+    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    while True:
+        nxt = _small_star(_large_star(e)).checkpoint()
+        changed = nxt.count() != e.count() or nxt.exceptAll(e).limit(1).count() > 0
+        e = nxt
+        if not changed:
+            break
+    # Converged: each component is a star around its smallest node.
+    leaf_root = e.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    roots = leaf_root.groupBy("node").agg(F.min("root").alias("root"))
+    return nodes.join(roots, "node", "left").select(
+        "node", F.coalesce(F.col("root"), F.col("node")).alias("root"))
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str,
                          nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Label every left node with the smallest left node of its component.
 
     ``edges`` has columns ``left`` and ``right`` (non-NULL); ``nodes`` optionally lists left nodes
     without edges (they are their own component). Returns ``(left_labels, right_labels)`` with
-    columns ``(left, label)`` and ``(right, label)``.
-    """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
-    seed = e.select("_l")
+    columns ``(left, label)`` and ``(right, label)``. Left and right ids are tagged so that every
+    left id sorts before every right id; the smallest node of a component is then its smallest
+    left node."""
+    tagged = edges.select(F.concat(F.lit("0"), F.col(left).cast("string")).alias("_s"),
+                          F.concat(F.lit("1"), F.col(right).cast("string")).alias("_d"))
+    comp = connected_components(tagged, "_s", "_d")
+    label = F.substring(F.col("root"), 2, 1 << 20)
+    is_left = F.substring(F.col("node"), 1, 1) == "0"
+    left_labels = comp.where(is_left).select(F.substring("node", 2, 1 << 20).alias(left), label.alias("label"))
     if nodes is not None:
-        seed = seed.unionByName(nodes.select(F.col(left).alias("_l")))
-    labels = seed.distinct().withColumn("_label", F.col("_l")).checkpoint()
-    while True:
-        right_labels = e.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_label"))
-        pulled = e.join(right_labels, "_r").select("_l", "_label")
-        updated = (labels.unionByName(pulled).groupBy("_l").agg(F.min("_label").alias("_label"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_l")
-                   .where(F.col("_label") < F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    right_labels = e.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_label"))
-    return (labels.select(F.col("_l").alias(left), F.col("_label").alias("label")),
-            right_labels.select(F.col("_r").alias(right), F.col("_label").alias("label")))
+        alone = nodes.select(F.col(left).cast("string").alias(left)).join(left_labels, left, "left_anti")
+        left_labels = left_labels.unionByName(alone.select(left, F.col(left).alias("label")))
+    right_labels = comp.where(~is_left).select(F.substring("node", 2, 1 << 20).alias(right), label.alias("label"))
+    return left_labels, right_labels

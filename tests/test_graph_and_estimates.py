@@ -117,3 +117,19 @@ def test_approx_quantiles_within_rank_tolerance(raw):
             at_most = sum(1 for x in vs if x <= v)
             below = sum(1 for x in vs if x < v)
             assert below - 0.01 * n <= p * n <= at_most + 0.01 * n, (cid, p, v)
+
+
+def test_components_of_long_chain_and_random_graph(spark):
+    import random
+    from plantrisk.operators.graph import connected_components
+    rnd = random.Random(7)
+    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(300)]
+    rnd.shuffle(chain)
+    rand = [(f"r{rnd.randrange(400):03d}", f"r{rnd.randrange(400):03d}") for _ in range(300)]
+    edges = chain + rand
+    got = {r.node: r.root for r in connected_components(
+        spark.createDataFrame(edges, "s string, d string"), "s", "d").collect()}
+    nodes = {n for e in edges for n in e}
+    want = union_find(edges, nodes)
+    assert got == want
+    assert got["c0300"] == "c0000"
