@@ -207,19 +207,26 @@ def _accident_rows(raw: RawTables) -> DataFrame:
     )
 
 
-def accident_entries(raw: RawTables) -> DataFrame:
+def accident_rows(raw: RawTables) -> DataFrame:
+    """Every report's published columns plus its filing's recency fields: the wide rows both
+    accident outputs are cut from."""
+    return _accident_rows(raw)
+
+
+def accident_entries(raw: RawTables, rows: DataFrame | None = None) -> DataFrame:
     """Accidents with duplicates: one 72-column row per raw report, re-reports included."""
-    return _accident_rows(raw).select(*ACCIDENT_COLUMNS)
+    return (rows if rows is not None else _accident_rows(raw)).select(*ACCIDENT_COLUMNS)
 
 
 # Recency of the filing behind a report row, and the column naming that filing.
 _DEDUP_RECENCY = ["_ValidationDate", "_ReceiptDate", "SubmissionID"]
 
 
-def accidents(raw: RawTables) -> DataFrame:
+def accidents(raw: RawTables, rows: DataFrame | None = None) -> DataFrame:
     """Deduplicated accidents: for each (facility, accident day), every report of the latest
-    filing that reports that day. Reports without a filing, facility or day are dropped."""
-    rows = _accident_rows(raw)
+    filing that reports that day. Reports without a filing, facility or day are dropped.
+    ``rows`` may pass precomputed :func:`accident_rows` shared with the duplicates output."""
+    rows = rows if rows is not None else _accident_rows(raw)
     return latest_batch(rows, ["EPAFacilityID", "AccidentDate"], _DEDUP_RECENCY, "SubmissionID").select(*ACCIDENT_COLUMNS)
 
 
@@ -320,14 +327,20 @@ def _rolled_up(base: DataFrame, raw: RawTables, only: DataFrame | None) -> DataF
     return out.withColumn("NumAccidents", F.coalesce(F.col("NumAccidents"), F.lit(0).cast("bigint")))
 
 
-def submissions(raw: RawTables, only: DataFrame | None = None) -> DataFrame:
-    """Published submissions: one flat row per filing with reason text, code list, held and
-    released chemical lists, raw accident count (0 when none) and latest accident day."""
+def submission_rows(raw: RawTables, only: DataFrame | None = None) -> DataFrame:
+    """Every filing-meta column plus reason text and the four roll-ups: the wide row that both
+    published submissions and facilities are cut from."""
     meta = _restrict(submission_meta(raw), "SubmissionID", only)
     reasons = bounded_broadcast(raw.reasons.select(
         F.col("LookupCode").alias("_code"), F.col("Description").alias("SubReason")))
     with_reason = meta.join(reasons, meta["SubReasonCode"] == reasons["_code"], "left")
-    return _rolled_up(with_reason, raw, only).select(*SUBMISSION_COLUMNS)
+    return _rolled_up(with_reason, raw, only)
+
+
+def submissions(raw: RawTables, only: DataFrame | None = None) -> DataFrame:
+    """Published submissions: one flat row per filing with reason text, code list, held and
+    released chemical lists, raw accident count (0 when none) and latest accident day."""
+    return submission_rows(raw, only).select(*SUBMISSION_COLUMNS)
 
 
 def accidents_by_facility(raw: RawTables) -> DataFrame:
@@ -353,13 +366,19 @@ def latest_submissions_by_facility(raw: RawTables) -> DataFrame:
     return submissions(raw, only=latest_filing_keys(raw)).select(*LATEST_SUBMISSION_COLUMNS)
 
 
-def facilities(raw: RawTables) -> DataFrame:
+def facilities(raw: RawTables, rows: DataFrame | None = None) -> DataFrame:
     """Published facilities: one row per facility id (NULL and deregistered included) with the
-    attributes and lists of its latest filing and its filing count (NULL for the NULL id)."""
+    attributes and lists of its latest filing and its filing count (NULL for the NULL id).
+
+    Alone, the roll-ups are built for the latest filings only. A release that also publishes
+    submissions passes their shared wide rows (:func:`submission_rows`) as ``rows`` instead, so
+    the child tables are aggregated once for both outputs."""
     winners = latest_filing_ids(raw)
-    meta = submission_meta(raw)
-    base = winners.join(meta.drop("EPAFacilityID"), "SubmissionID")
-    rows = _rolled_up(base, raw, latest_filing_keys(raw))
+    if rows is None:
+        base = winners.join(submission_meta(raw).drop("EPAFacilityID"), "SubmissionID")
+        rows = _rolled_up(base, raw, latest_filing_keys(raw))
+    else:
+        rows = winners.join(rows.drop("EPAFacilityID"), "SubmissionID")
     return rows.select(
         "EPAFacilityID",
         F.col("FacName").alias("Name"),

@@ -11,6 +11,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +78,30 @@ def check_lookups(raw: RawTables) -> None:
 def export_release(spark: SparkSession, raw: RawTables, release_root: str) -> DataFrame:
     """Build and write the five outputs as one CSV release under ``release_root``. A rerun after a
     stop writes a fresh attempt and commits it; the half-written attempt is never read.
+
+    The wide per-filing rows (shared by submissions and facilities) and the per-report rows
+    (shared by both accident outputs) are computed once and kept (memory, spilling to disk) until
+    the five concurrent writes finish, so the largest child tables are shuffled only once.
     Returns (dataset, rows)."""
     check_lookups(raw)
-    attempt = lake.new_attempt(release_root)
-    counts = run_concurrently({
-        name: (lambda df=df, name=name: write_csv(df, os.path.join(attempt, name), RELEASE_ORDER[name]()))
-        for name, df in published(raw).items()})
+    sub_rows = D.submission_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    acc_rows = D.accident_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_concurrently({"submissions": sub_rows.count, "accidents": acc_rows.count})
+        outputs = {
+            "facilities": D.facilities(raw, rows=sub_rows),
+            "submissions": sub_rows.select(*D.SUBMISSION_COLUMNS),
+            "accidents": D.accidents(raw, rows=acc_rows),
+            "accidents-with-duplicates": D.accident_entries(raw, rows=acc_rows),
+            "naics-codes": D.naics_codes(raw),
+        }
+        attempt = lake.new_attempt(release_root)
+        counts = run_concurrently({
+            name: (lambda df=df, name=name: write_csv(df, os.path.join(attempt, name), RELEASE_ORDER[name]()))
+            for name, df in outputs.items()})
+    finally:
+        sub_rows.unpersist()
+        acc_rows.unpersist()
     lake.commit(spark, release_root, attempt, counts)
     return spark.createDataFrame(list(counts.items()), "dataset string, rows long")
 
