@@ -44,10 +44,12 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")), "s", "d").checkpoint()
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    size = e.count()
     while True:
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.count() != e.count() or nxt.exceptAll(e).limit(1).count() > 0
-        e = nxt
+        nxt_size = nxt.count()
+        changed = nxt_size != size or nxt.exceptAll(e).limit(1).count() > 0
+        e, size = nxt, nxt_size
         if not changed:
             break
     # Converged: each component is a star around its smallest node.

@@ -12,11 +12,12 @@ a failure gives the same table because rows are de-duplicated by report id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantrisk.functions.dates import day
+from plantrisk.operators.latest import latest_batch
 from plantrisk.schemas import ACCIDENTS, FILINGS
 from plantrisk.sources import lake
 from plantrisk.streaming.filings import run_query
@@ -26,9 +27,7 @@ _GROUP = ["EPAFacilityID", "AccidentDate"]
 
 
 def _survivors(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*_GROUP).orderBy(F.col("_vd").desc_nulls_last(), F.col("_rd").desc_nulls_last(),
-                                            F.col("SubmissionID").desc())
-    return rows.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    return latest_batch(rows, _GROUP, ["_vd", "_rd", "SubmissionID"], "SubmissionID")
 
 
 def _apply_batch(spark: SparkSession, table_root: str):
