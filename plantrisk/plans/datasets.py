@@ -406,7 +406,7 @@ def naics_codes(raw: RawTables) -> DataFrame:
                             F.col("NAICS_DESCRIPTION").alias("Description"))
 
 
-# Reference view names -> dataset builders, for SQL users (see plans.views).
+# View names SQL users query by -> dataset builders (see plans.views).
 NAMED_VIEWS = {
     "SubmissionMeta": submission_meta,
     "AccidentChemicals": accident_chemicals,

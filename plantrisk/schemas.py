@@ -1,4 +1,4 @@
-"""Declared schemas of the raw filing tables and the column contracts of the outputs.
+"""Declared schemas of the raw filing tables and the column layout of the outputs.
 
 Raw types are declared, never inferred: identifiers and counts are 64-bit integers, quantities,
 coordinates and damages are doubles, and every code, ZIP, FIPS, date and flag is text (dates stay

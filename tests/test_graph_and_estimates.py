@@ -37,9 +37,9 @@ def test_bipartite_components_on_a_chain(spark):
     assert {r.n: r.label for r in names.collect()} == {"n1": "f1", "n2": "f1", "n3": "f5"}
 
 
-@pytest.fixture(scope="module")
-def raw(spark):
-    return RawTables.load(spark, os.path.join(data_dir(), "sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def raw(spark, request):
+    return RawTables.load(spark, os.path.join(data_dir(), request.param))
 
 
 def test_address_clusters_match_union_find(raw):
