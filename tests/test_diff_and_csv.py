@@ -115,3 +115,15 @@ def test_release_export_and_changes_on_fixture(spark):
     assert ch["facilities"].added == 3  # B, C and the NULL facility first file after the cut-off
     sub = read_csv_text(spark, os.path.join(R.lake.resolve(spark, new_root), "submissions"))
     assert [r.SubmissionID for r in sub.collect()] == ["7", "6", "5", "4", "3", "2", "1"]
+
+
+def test_incremental_refresh_equals_full_build_and_is_restartable(spark):
+    from plantrisk.plans import datasets as D
+    raw = fixture.build(spark)
+    root = os.path.join(tempfile.mkdtemp(prefix="inc-"), "facilities")
+    first = R.incremental_release_refresh(spark, raw, root, cutoff="2016-01-01")
+    again = R.incremental_release_refresh(spark, raw, root, cutoff="2016-01-01")  # a rerun after a stop
+    full = D.facilities(raw)
+    for t in (first, again):
+        assert t.count() == full.count() == t.select("EPAFacilityID").distinct().count()
+        assert t.exceptAll(full.select(*t.columns)).count() == 0
