@@ -21,7 +21,7 @@ def _bind(value: Column, body) -> Column:
 def winnow(text: Column, k: int = K, window: int = WINDOW) -> Column:
     """The fingerprint of ``text``: an array of (hash, position), by position in words from 0.
 
-    White space and the case of A-Z do not matter. A text of fewer than ``k`` words has one hash, of all its
+    White space does not matter. A text of fewer than ``k`` words has one hash, of all its
     words; a null text or one without words has an empty fingerprint."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 

@@ -128,12 +128,12 @@ def identify_languages(rows: DataFrame, model: LanguageModel, declared_trust: fl
     schema = f"id {rows.schema['id'].dataType.simpleString()}, declared string, host string, scores array<double>, best int"
     scored = stored(rows.mapInArrow(score, schema), "languages")
 
-    counts = [F.sum((F.col("best") == i).cast("double")).alias(f"n{i}") for i in range(n)]
+    counts = [F.count(F.when(F.col("best") == i, 1)).cast("double").alias(f"n{i}") for i in range(n)]
     hosts = scored.where("host is not null").groupBy("host").agg(*counts).withColumn("suffix", F.substring_index("host", ".", -1))
     suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"n{i}").alias(f"s{i}") for i in range(n)])
     everything = scored.agg(*counts).first()
-    total = sum(everything[i] or 0 for i in range(n))
-    overall = [((everything[i] or 0) + 1) / (total + n) for i in range(n)]
+    total = sum(everything[i] for i in range(n))
+    overall = [(everything[i] + 1) / (total + n) for i in range(n)]
 
     def smoothed(prefix: str, towards: list[Column]) -> list[Column]:
         size = sum((F.col(f"{prefix}{i}") for i in range(n)), F.lit(0.0))
