@@ -7,8 +7,8 @@ Ranks are handed out level by level, so a document is finished as soon as all pl
 
 Documents with equal shingle sets form one class and go on as one. Classes that share a band of the
 signature are candidates. Not every pair of a band is compared: first each class meets the most central
-class of its bands, and only those that are still in different groups meet each other. Links are confirmed
-on the full shingle sets, so a wrong candidate never joins two groups.
+class of its bands, and only those that are still in different groups meet each other, where their rarest
+shingles allow a link. Links are confirmed on the full shingle sets, so a wrong candidate never joins groups.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrisk.llm.text import DOC_BITS, mix, shingles, slices, stored
@@ -85,6 +85,33 @@ def _alike(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[
             pa.array((100 * common >= percent * (size - common)) & (common > 0)))
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        keys = shingles(batch["text"], k)
+        text = (keys >> np.uint64(64 - DOC_BITS)).astype(np.int64)
+        size = np.bincount(text, minlength=batch.num_rows)[text]
+        yield pa.RecordBatch.from_arrays([batch["class"].take(pa.array(text)), batch["root"].take(pa.array(text)), pa.array(size),
+                                          pa.array((keys << np.uint64(DOC_BITS)).view(np.int64))], ["class", "root", "n", "shingle"])
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, apart: DataFrame, k: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes in different groups that may be alike, without losing any that are.
+
+    Each class has its shingles in order of rarity. The first that two classes share leaves both with only so many
+    to share; the pair is out if that is too few. Copies with many changes of their own start with shingles that
+    nobody else has, and so meet few others, however large their group is."""
+    rows = stored(texts.join(apart, F.col("id") == F.col("class")).select("class", "root", "text")
+                  .mapInArrow(lambda b: _shingle_rows(b, k), "class long, root long, n long, shingle long"), "shingles")
+    spread = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), (F.min("root") < F.max("root")).alias("mixed"))
+    rarest = Window.partitionBy("class").orderBy("classes", "shingle")
+    left = rows.join(stored(spread, "spread"), "shingle").withColumn("left", F.col("n") - F.row_number().over(rarest) + 1)
+    left = stored(left.where(F.col("mixed") & (100 * F.col("left") >= percent * F.col("n"))).select("shingle", "class", "root", "n", "left"), "rare")
+    x, y = left.alias("x"), left.alias("y")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & enough) \
+        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the links of one partition: one link from each node to its smallest relative."""
     parent: dict[int, int] = {}
@@ -145,14 +172,10 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     groups = _groups(links)
 
     # Classes that share a band but are in different groups by now.
-    labelled = members.join(groups, F.col("class") == F.col("node"), "left") \
-        .select("band", "class", "n_shingles", F.coalesce("root", "class").alias("root"))
-    mixed = labelled.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("band")
-    labelled = stored(labelled.join(mixed, "band", "left_semi"), "mixed")
-    x, y = labelled.alias("x"), labelled.alias("y")
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
-                  & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))) \
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    roots = members.join(groups, F.col("class") == F.col("node"), "left").select("band", "class", F.coalesce("root", "class").alias("root"))
+    mixed = roots.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("band")
+    apart = stored(roots.join(mixed, "band", "left_semi").select("class", "root").distinct(), "apart")
+    rest = _pairs_by_rare_shingles(texts, apart, shingle_words, percent).join(tried, ["a", "b"], "left_anti")
     groups = _groups(links.unionByName(confirmed(stored(rest, "pairs"))))
 
     of_class = stored(classes.join(groups, F.col("class") == F.col("node"), "left")
