@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plantrisk.llm.ngram_trie import PROBABILITY, Trie
 from plantrisk.llm.text import mix, slices, stored, words
 
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 SHARD_TOKENS = 600_000  # of the corpus, per shard
 END, START = np.uint64(1), np.uint64(2)  # hashes of the tokens around each text
 FIELDS = "words", "word_counts", "contexts", "sizes", "next_words", "counts"
@@ -108,7 +108,8 @@ class Questions:
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in batch.to_pylist():
+        for i in range(batch.num_rows):  # one block at a time is in memory
+            block = batch.slice(i, 1).to_pylist()[0]
             q, rows = Questions(block), []
             for shard, word, context, gram in q.by_shard(shards):
                 rows.append({"shard": shard, "block": block["block"], "words": _planes(q.known[word]), "word_counts": _planes(q.word_counts[word].astype(np.uint32)),
