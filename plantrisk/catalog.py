@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantrisk.plans import analytics as A
 from plantrisk.plans import datasets as D
@@ -227,13 +228,35 @@ def export_release_as_of(spark: SparkSession, root: str) -> DataFrame:
     return R.export_release_as_of(spark, _raw(spark, root), fresh_dir(spark, "releases"))
 
 
-def release_changes(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
+def _changes(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Changes between the past and the current release: their counts, and the folder of the change sets."""
     base = fresh_dir(spark, "releases")
-    old, new = os.path.join(base, "old"), os.path.join(base, "new")
+    raw, old, new, changes = _raw(spark, root), *(os.path.join(base, x) for x in ("old", "new", "changes"))
     R.run_concurrently({"old": lambda: R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), old),
                         "new": lambda: R.export_release(spark, raw, new)})
-    return R.release_changes(spark, old, new, os.path.join(base, "changes"))
+    return R.release_changes(spark, old, new, changes), changes
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _changes(spark, root)[0]
+
+
+def release_changes_json(spark: SparkSession, root: str) -> DataFrame:
+    """The content of the change-set files between the past and the current release."""
+    return R.read_change_sets(spark, _changes(spark, root)[1])
+
+
+def release_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the past and then the current raw tables in one folder, and builds a release after each landing from
+    that folder alone. Returns (landing, dataset, rows)."""
+    raw, base = _raw(spark, root), fresh_dir(spark, "landings")
+    landed, out = os.path.join(base, "raw"), None
+    for number, tables in enumerate((raw.as_of(R.DEFAULT_AS_OF), raw), 1):
+        R.land_tables(spark, tables.tables(), landed)
+        rows = R.export_release(spark, RawTables.load(spark, landed), os.path.join(base, f"release-{number}"))
+        rows = rows.select(F.lit(number).alias("landing"), "dataset", "rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def diff_facilities_release(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +280,9 @@ def release_change_column_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_naics_codes(spark: SparkSession, root: str) -> DataFrame:
-    return R.diff_naics_codes(_raw(spark, root))
+    raw = _raw(spark, root)
+    R.write_naics_change_set(spark, raw, fresh_dir(spark, "naics-changes"))
+    return R.diff_naics_codes(raw)
 
 
 def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:

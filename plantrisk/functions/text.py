@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,10 +37,21 @@ def collapse_spaces(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
 
 
+# Lower-case characters that full Unicode case folding still changes, such as 'ß' to 'ss'.
+FOLDED = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.lower() == c != c.casefold()}
+
+
+def case_fold(c: Column) -> Column:
+    """Full Unicode case folding. Only texts that hold one of the ``FOLDED`` characters are taken apart."""
+    lower = F.lower(c)
+    table = F.map_from_arrays(F.lit(list(FOLDED)), F.lit(list(FOLDED.values())))
+    folded = F.array_join(F.transform(F.split(lower, ""), lambda x: F.coalesce(F.try_element_at(table, x), x)), "")
+    return F.when(lower.rlike(f"[{''.join(FOLDED)}]"), folded).otherwise(lower)
+
+
 def normalize_name(c: Column | str) -> Column:
-    """Company-name key: trimmed, inner white space collapsed, case-folded; empty becomes NULL.
-    Upper- then lower-casing folds characters such as 'ß' to 'ss' like full Unicode case folding."""
-    folded = F.lower(F.upper(collapse_spaces(c)))
+    """Company-name key: trimmed, inner white space collapsed, case-folded; empty becomes NULL."""
+    folded = case_fold(collapse_spaces(c))
     return F.when(folded != F.lit(""), folded)
 
 

@@ -38,19 +38,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(m.select(F.col("u").alias("x"), F.col("m").alias("y"))), "x", "y")
 
 
+def _state(e: DataFrame) -> tuple:
+    """The number of edges and two order-free digests of them; a round that changes nothing repeats it."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, root) for every node of the undirected graph ``edges(src, dst)`` (non-NULL, string
     or other orderable ids); ``root`` is the smallest node of the node's component."""
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")), "s", "d").checkpoint()
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    size = e.count()
+    state = _state(e)
     while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nxt_size = nxt.count()
-        changed = nxt_size != size or nxt.exceptAll(e).limit(1).count() > 0
-        e, size = nxt, nxt_size
-        if not changed:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, state = state, _state(e)
+        if state == before:
             break
     # Converged: each component is a star around its smallest node.
     leaf_root = e.select(F.col("b").alias("node"), F.col("a").alias("root"))
@@ -65,17 +68,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
 
     ``edges`` has columns ``left`` and ``right`` (non-NULL); ``nodes`` optionally lists left nodes
     without edges (they are their own component). Returns ``(left_labels, right_labels)`` with
-    columns ``(left, label)`` and ``(right, label)``. Left and right ids are tagged so that every
-    left id sorts before every right id; the smallest node of a component is then its smallest
-    left node."""
-    tagged = edges.select(F.concat(F.lit("0"), F.col(left).cast("string")).alias("_s"),
-                          F.concat(F.lit("1"), F.col(right).cast("string")).alias("_d"))
-    comp = connected_components(tagged, "_s", "_d")
-    label = F.substring(F.col("root"), 2, 1 << 20)
-    is_left = F.substring(F.col("node"), 1, 1) == "0"
-    left_labels = comp.where(is_left).select(F.substring("node", 2, 1 << 20).alias(left), label.alias("label"))
+    columns ``(left, label)`` and ``(right, label)``, ids as text. Each right node only links its left nodes to the
+    smallest of them; the rounds then run on left ids alone, however long the right ones are."""
+    pairs = edges.select(F.col(left).cast("string").alias(left), F.col(right).cast("string").alias(right))
+    hubs = pairs.groupBy(right).agg(F.min(left).alias("_hub"))
+    comp = connected_components(pairs.join(hubs, right), left, "_hub")
+    left_labels = comp.select(F.col("node").alias(left), F.col("root").alias("label"))
+    right_labels = hubs.join(comp, hubs["_hub"] == comp["node"]).select(right, F.col("root").alias("label"))
     if nodes is not None:
         alone = nodes.select(F.col(left).cast("string").alias(left)).join(left_labels, left, "left_anti")
         left_labels = left_labels.unionByName(alone.select(left, F.col(left).alias("label")))
-    right_labels = comp.where(~is_left).select(F.substring("node", 2, 1 << 20).alias(right), label.alias("label"))
     return left_labels, right_labels

@@ -1,29 +1,13 @@
-"""Latest-row selection and batch deduplication.
-
-``latest_per_key`` is a ranking window filtered to rank 1, which Spark plans with a map-side
-``WindowGroupLimit`` (each map task keeps only its local leader before the shuffle).
-``latest_batch`` keeps whole tied batches, so it aggregates the winner per key map-side and keeps
+"""Batch deduplication: ``latest_batch`` keeps whole tied batches, so it aggregates the winner per key map-side and keeps
 rows by a semi join instead of ranking a hot key in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def recency(*cols: str) -> list[Column]:
-    """Descending order on the given columns, NULLs last."""
-    return [F.col(c).desc_nulls_last() for c in cols]
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Exactly one row per key: the first in ``order``. NULL keys form their own group.
-    ``order`` must be total for the result to be deterministic."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def latest_batch(df: DataFrame, keys: list[str], recency_cols: list[str], batch: str) -> DataFrame:
     """Every row of the winning batch within its key: the batch (value of ``batch``) whose row
     comes first by ``recency_cols``, each descending with NULLs last; the recency fields must be

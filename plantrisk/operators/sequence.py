@@ -29,7 +29,7 @@ def group_sequence(df: DataFrame, group: str, order: list[Column], lag: list[str
                    lead: list[str] = (), seq: str = "seq") -> DataFrame:
     """``df`` with ``seq`` (1-based position within ``group`` by ``order``), ``prev_<c>`` for
     each ``c`` in ``lag`` and ``next_<c>`` for each ``c`` in ``lead`` (NULL at group edges).
-    ``order`` must be a total order within each group for positions to be deterministic."""
+    NULL is a group like any other. ``order`` must be a total order within each group for positions to be deterministic."""
     lag, lead = list(lag), list(lead)
     checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(F.col(group).asc_nulls_first(), *order)
@@ -49,7 +49,8 @@ def group_sequence(df: DataFrame, group: str, order: list[Column], lag: list[str
         *[F.lead(f"_first_{c}").over(cw).alias(f"_after_{c}") for c in lead],
     )
 
-    rows = indexed.join(chunks, [group, "_chunk"])
+    chunks = chunks.withColumnsRenamed({group: "_of", "_chunk": "_in"})
+    rows = indexed.join(chunks, F.col(group).eqNullSafe(F.col("_of")) & (F.col("_chunk") == F.col("_in")))
     lw = Window.partitionBy(group, "_chunk").orderBy("_pos")
     local = F.row_number().over(lw)
     is_last = F.lead(F.lit(1)).over(lw).isNull()

@@ -22,7 +22,6 @@ from plantrisk.functions.dates import day, iso_date, is_iso_day, plus_years
 from plantrisk.functions.geo import EARTH_RADIUS_KM, haversine_km
 from plantrisk.functions.text import address_key, normalize_name, zip5
 from plantrisk.operators.graph import bipartite_components
-from plantrisk.operators.lookup import bounded_broadcast
 from plantrisk.operators.sequence import group_sequence
 from plantrisk.plans import datasets as D
 from plantrisk.sources.raw import RawTables
@@ -47,7 +46,7 @@ def latest_filings(raw: RawTables, include_null_facility: bool = False) -> DataF
 def known_held_chemicals(raw: RawTables) -> DataFrame:
     """Held-chemical rows whose id is in the code table and not the placeholder 0, with names.
     The code table is broadcast (size-checked), so the dominant chemical id never shuffles."""
-    known = bounded_broadcast(raw.chemicals.where(F.col("ChemicalID") != 0))
+    known = raw.chemicals.where(F.col("ChemicalID") != 0)
     return raw.process_chemicals.join(known, "ChemicalID")
 
 
@@ -113,7 +112,7 @@ def chemical_release_summary(raw: RawTables) -> DataFrame:
     """Per released chemical (in the code table, 0 included): surviving reports releasing it,
     release rows and total finite quantity released."""
     kept = D.surviving_reports(raw).select("AccidentHistoryID")
-    rel = raw.accident_chemicals.join(bounded_broadcast(raw.chemicals), "ChemicalID").join(kept, "AccidentHistoryID")
+    rel = raw.accident_chemicals.join(raw.chemicals, "ChemicalID").join(kept, "AccidentHistoryID")
     per_report = rel.groupBy("ChemicalID", "AccidentHistoryID").agg(
         F.first("ChemicalName").alias("ChemicalName"),
         F.count(F.lit(1)).alias("_rows"),
@@ -140,7 +139,7 @@ def chemical_cooccurrence(raw: RawTables) -> DataFrame:
     """Pairs of known chemicals released by a common surviving report, with the number of such
     reports. Pairs are formed inside one report only (a self-join on the report id)."""
     kept = D.surviving_reports(raw).select("AccidentHistoryID")
-    known = bounded_broadcast(raw.chemicals.select("ChemicalID"))
+    known = raw.chemicals.select("ChemicalID")
     chems = (raw.accident_chemicals.select("AccidentHistoryID", "ChemicalID").join(known, "ChemicalID")
              .join(kept, "AccidentHistoryID").distinct())
     a = chems.select("AccidentHistoryID", F.col("ChemicalID").alias("chemical_a"))
@@ -155,8 +154,8 @@ def accidents_by_naics_code(raw: RawTables) -> DataFrame:
     rows = D.surviving_reports(raw, extra=["NAICSCode"])
     per_fac = rows.groupBy(F.col("NAICSCode").alias("code"), "EPAFacilityID").agg(F.count(F.lit(1)).alias("_n"))
     per_code = per_fac.groupBy("code").agg(F.sum("_n").alias("accidents"), F.count(F.lit(1)).alias("facilities"))
-    lk = bounded_broadcast(raw.naics.select(F.col("NAICS_CODE").alias("_c"),
-                                            F.col("NAICS_DESCRIPTION").alias("description")))
+    lk = raw.naics.select(F.col("NAICS_CODE").alias("_c"),
+                                            F.col("NAICS_DESCRIPTION").alias("description"))
     return per_code.join(lk, per_code["code"] == lk["_c"], "left").select(
         "code", "description", "accidents", "facilities")
 
@@ -201,7 +200,7 @@ def accident_chemicals_long(raw: RawTables) -> DataFrame:
     """One row per released-chemical row of a surviving report, with facility, day and name."""
     kept = D.surviving_reports(raw).select("AccidentHistoryID", "EPAFacilityID", "AccidentDate")
     rel = raw.accident_chemicals.join(kept, "AccidentHistoryID").join(
-        bounded_broadcast(raw.chemicals), "ChemicalID", "left")
+        raw.chemicals, "ChemicalID", "left")
     return rel.select("AccidentChemicalID", "AccidentHistoryID", "EPAFacilityID", "AccidentDate",
                       "ChemicalID", "ChemicalName", "QuantityReleased")
 
@@ -268,8 +267,8 @@ def naics_sector_summary(raw: RawTables) -> DataFrame:
     codes = raw.process_naics.where(F.col("NAICSCode").isNotNull()).join(procs, "ProcessID")
     per_fac = codes.groupBy(F.substring("NAICSCode", 1, 2).alias("sector"), "EPAFacilityID").count()
     per_sector = per_fac.groupBy("sector").agg(F.count(F.lit(1)).alias("facilities"))
-    lk = bounded_broadcast(raw.naics.select(F.col("NAICS_CODE").alias("_c"),
-                                            F.col("NAICS_DESCRIPTION").alias("description")))
+    lk = raw.naics.select(F.col("NAICS_CODE").alias("_c"),
+                                            F.col("NAICS_DESCRIPTION").alias("description"))
     return per_sector.join(lk, per_sector["sector"] == lk["_c"], "left").select(
         "sector", "description", "facilities")
 
@@ -387,11 +386,13 @@ def reregistered_facilities(raw: RawTables) -> DataFrame:
     """Facilities that filed (valid receipt day) after their earliest valid deregistration day."""
     f = raw.filings.where(F.col("EPAFacilityID").isNotNull()).select(
         "EPAFacilityID", iso_date("DeRegistrationDate").alias("_dereg"), iso_date("ReceiptDate").alias("_rec"))
-    first = f.groupBy("EPAFacilityID").agg(F.min("_dereg").alias("_first")).where(F.col("_first").isNotNull())
-    later = f.join(first, "EPAFacilityID").where(F.col("_rec") > F.col("_first"))
+    # One row per facility and receipt day, so that a facility with very many filings stays small.
+    days = f.groupBy("EPAFacilityID", "_rec").agg(F.count(F.lit(1)).alias("_n"), F.min("_dereg").alias("_dereg"))
+    first = days.groupBy("EPAFacilityID").agg(F.min("_dereg").alias("_first")).where(F.col("_first").isNotNull())
+    later = days.join(first, "EPAFacilityID").where(F.col("_rec") > F.col("_first"))
     return later.groupBy("EPAFacilityID").agg(
         F.date_format(F.first("_first"), "yyyy-MM-dd").alias("first_dereg_date"),
-        F.count(F.lit(1)).alias("later_filings"),
+        F.sum("_n").alias("later_filings"),
         F.date_format(F.max("_rec"), "yyyy-MM-dd").alias("last_receipt"))
 
 
@@ -430,14 +431,14 @@ def unknown_code_report(raw: RawTables) -> DataFrame:
     Each anti-join is against a broadcast (size-checked) lookup, so the large tables never shuffle
     before the final, map-side combined count."""
     reasons = raw.filings.select(F.col("RMPSubmissionReasonCode").alias("code")).where(F.col("code").isNotNull())
-    reasons = reasons.join(bounded_broadcast(raw.reasons.select(F.col("LookupCode").alias("code"))), "code",
+    reasons = reasons.join(raw.reasons.select(F.col("LookupCode").alias("code")), "code",
                            "left_anti").withColumn("kind", F.lit("reason"))
     naics = raw.process_naics.select(F.col("NAICSCode").alias("code")).where(F.col("code").isNotNull())
-    naics = naics.join(bounded_broadcast(raw.naics.select(F.col("NAICS_CODE").alias("code"))), "code",
+    naics = naics.join(raw.naics.select(F.col("NAICS_CODE").alias("code")), "code",
                        "left_anti").withColumn("kind", F.lit("naics"))
     ids = raw.process_chemicals.select("ChemicalID").unionByName(raw.accident_chemicals.select("ChemicalID"))
     chems = (ids.where(F.col("ChemicalID").isNotNull())
-             .join(bounded_broadcast(raw.chemicals.select("ChemicalID")), "ChemicalID", "left_anti")
+             .join(raw.chemicals.select("ChemicalID"), "ChemicalID", "left_anti")
              .select(F.col("ChemicalID").cast("string").alias("code")).withColumn("kind", F.lit("chemical")))
     return (reasons.unionByName(naics).unionByName(chems)
             .groupBy("kind", "code").agg(F.count(F.lit(1)).alias("occurrences")))
@@ -448,7 +449,7 @@ def submission_chemicals_long(raw: RawTables) -> DataFrame:
     procs = raw.processes.select("ProcessID", F.col("FacilityID").alias("SubmissionID"))
     owners = raw.filings.select(F.col("FacilityID").alias("SubmissionID"), "EPAFacilityID")
     rows = (raw.process_chemicals.join(procs, "ProcessID", "left").join(owners, "SubmissionID", "left")
-            .join(bounded_broadcast(raw.chemicals), "ChemicalID", "left"))
+            .join(raw.chemicals, "ChemicalID", "left"))
     return rows.select("ProcessChemicalID", "ProcessID", "SubmissionID", "EPAFacilityID", "ChemicalID",
                        "ChemicalName", "Quantity")
 

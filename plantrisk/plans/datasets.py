@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from plantrisk.functions.dates import day, hhmm
 from plantrisk.functions.text import quantity_item
 from plantrisk.operators.latest import argmax_struct, latest_batch
-from plantrisk.operators.lookup import bounded_broadcast
 from plantrisk.operators.rollup import distinct_sorted_list, ordered_list
 from plantrisk.schemas import ACCIDENT_PASSTHROUGH_NAMES
 from plantrisk.sources.raw import RawTables
@@ -147,7 +146,7 @@ def _restrict(df: DataFrame, col: str, only: DataFrame | None) -> DataFrame:
 
 def _released_chemicals(raw: RawTables) -> DataFrame:
     """Released-chemical rows with decoded names (unknown or NULL id gives a NULL name)."""
-    return raw.accident_chemicals.join(bounded_broadcast(raw.chemicals), "ChemicalID", "left").select(
+    return raw.accident_chemicals.join(raw.chemicals, "ChemicalID", "left").select(
         "AccidentHistoryID", "ChemicalName", F.col("QuantityReleased").alias("Quantity")
     )
 
@@ -286,7 +285,7 @@ def process_chemicals_by_submission(raw: RawTables, only: DataFrame | None = Non
     """Per filing: chemicals held in all its processes as a quantity-ordered list. Placeholder
     (id 0) and unknown ids are dropped by an inner join to the broadcast code table first, so the
     dominant chemical never becomes a shuffle key."""
-    known = bounded_broadcast(raw.chemicals.where(F.col("ChemicalID") != 0))
+    known = raw.chemicals.where(F.col("ChemicalID") != 0)
     held = raw.process_chemicals.select("ProcessID", "ChemicalID", "Quantity").join(known, "ChemicalID")
     p = _restrict(raw.processes, "FacilityID", only)
     return (
@@ -331,8 +330,8 @@ def submission_rows(raw: RawTables, only: DataFrame | None = None) -> DataFrame:
     """Every filing-meta column plus reason text and the four roll-ups: the wide row that both
     published submissions and facilities are cut from."""
     meta = _restrict(submission_meta(raw), "SubmissionID", only)
-    reasons = bounded_broadcast(raw.reasons.select(
-        F.col("LookupCode").alias("_code"), F.col("Description").alias("SubReason")))
+    reasons = raw.reasons.select(
+        F.col("LookupCode").alias("_code"), F.col("Description").alias("SubReason"))
     with_reason = meta.join(reasons, meta["SubReasonCode"] == reasons["_code"], "left")
     return _rolled_up(with_reason, raw, only)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plantrisk.functions.render import as_text
 from plantrisk.operators.diff import KeyedDiff, keyed_diff
-from plantrisk.operators.lookup import assert_unique_key, bounded_broadcast
+from plantrisk.operators.lookup import assert_unique_key
 from plantrisk.plans import datasets as D
 from plantrisk.schemas import LOOKUP_KEYS, RAW_SCHEMAS, RELEASE_KEYS
 from plantrisk.sources import lake
@@ -64,11 +65,6 @@ def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def published(raw: RawTables) -> dict[str, DataFrame]:
-    """The five published outputs, by release file name."""
-    return {name: build(raw) for name, build in PUBLISHED.items()}
-
-
 def check_lookups(raw: RawTables) -> None:
     """Fail before building when a code table repeats a key (it would multiply joined rows)."""
     for name, key in LOOKUP_KEYS.items():
@@ -130,7 +126,7 @@ def release_changes(spark: SparkSession, old_release: str, new_release: str, out
     def compare(name: str, key: str) -> tuple:
         diff = keyed_diff(old[name], new[name], key)
         obs = Observation(f"changes-{name}-{uuid.uuid4().hex[:8]}")
-        kinds = [F.count(F.when(F.col("section") == k, 1)).alias(k) for k in ("added", "removed", "changed")]
+        kinds = [F.count(F.when((F.col("section") == k) & F.col("key").isNotNull(), 1)).alias(k) for k in ("added", "removed", "changed")]
         diff.change_set().observe(obs, *kinds).write.mode("errorifexists").json(os.path.join(attempt, name))
         m = obs.get
         return (name, int(m["added"]), int(m["removed"]), int(m["changed"]),
@@ -143,6 +139,30 @@ def release_changes(spark: SparkSession, old_release: str, new_release: str, out
         results, "dataset string, added long, removed long, changed long, columns_added long, columns_removed long")
 
 
+def read_change_sets(spark: SparkSession, root: str) -> DataFrame:
+    """What the committed change sets under ``root`` hold, one row per value: (dataset, section, key, column_name,
+    old_value, new_value). An empty section has one row with nothing but its dataset and name."""
+    base = lake.resolve(spark, root)
+    schema = "section string, key string, row map<string,string>, changes map<string,array<string>>, column string"
+    null = F.lit(None).cast("string")
+    parts = []
+    for name in RELEASE_KEYS:
+        records = spark.read.schema(schema).json(os.path.join(base, name))
+        value = F.struct(null.alias("column_name"), null.alias("old_value"), null.alias("new_value"))
+        whole = F.transform(F.map_entries("row"), lambda e: F.struct(
+            e["key"].alias("column_name"), F.when(F.col("section") == "removed", e["value"]).alias("old_value"),
+            F.when(F.col("section") == "added", e["value"]).alias("new_value")))
+        cells = F.transform(F.map_entries("changes"), lambda e: F.struct(
+            e["key"].alias("column_name"), e["value"][0].alias("old_value"), e["value"][1].alias("new_value")))
+        column = F.array(F.struct(F.col("column").alias("column_name"), null.alias("old_value"), null.alias("new_value")))
+        found = F.coalesce(whole, cells, column)
+        full = records.where("key is not null or column is not null").select(F.lit(name).alias("dataset"), "section", "key", F.inline(found))
+        empty = records.groupBy("section").agg(F.count(F.coalesce("key", "column")).alias("n")).where("n = 0") \
+            .select(F.lit(name).alias("dataset"), "section", null.alias("key"), F.inline(F.array(value)))
+        parts.append(full.unionByName(empty))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def diff_published(raw: RawTables, dataset: str, cutoff: str = DEFAULT_AS_OF) -> KeyedDiff:
     """Keyed diff of one published output between the as-of-``cutoff`` release and the current
     one, compared as release text (no files involved)."""
@@ -178,8 +198,10 @@ def diff_naics_codes(raw: RawTables) -> DataFrame:
 def write_naics_change_set(spark: SparkSession, raw: RawTables, out_root: str) -> str:
     """Write the industry-code change set as JSON lines (sections added, removed, changed,
     columns_added, columns_removed) and return the committed folder."""
-    rename = lambda df: df.select(F.col("NAICS_CODE").alias("NAICSCode"), F.col("NAICS_DESCRIPTION").alias("Description"))
-    diff = keyed_diff(rename(raw.naics_prior), rename(raw.naics), "NAICSCode")
+    def renamed(df: DataFrame) -> DataFrame:
+        return df.select(F.col("NAICS_CODE").alias("NAICSCode"), F.col("NAICS_DESCRIPTION").alias("Description"))
+
+    diff = keyed_diff(renamed(raw.naics_prior), renamed(raw.naics), "NAICSCode")
     attempt = lake.new_attempt(out_root)
     diff.change_set().write.mode("errorifexists").json(os.path.join(attempt, "naics-codes"))
     lake.commit(spark, out_root, attempt)
@@ -190,17 +212,22 @@ def write_naics_change_set(spark: SparkSession, raw: RawTables, out_root: str) -
 
 
 def ingest_raw_tables(spark: SparkSession, source_root: str, lake_root: str) -> DataFrame:
-    """Land every raw table under its declared schema as Parquet in a new attempt folder of
-    ``lake_root`` (a rerun commits a new attempt, never appends). Returns (table, rows)."""
+    """Land every raw table of ``source_root`` in ``lake_root``; see :func:`land_tables`."""
+    return land_tables(spark, {name: read_table(spark, source_root, name) for name in RAW_SCHEMAS}, lake_root)
+
+
+def land_tables(spark: SparkSession, tables: dict[str, DataFrame], lake_root: str) -> DataFrame:
+    """Land raw tables as Parquet in a new attempt folder of ``lake_root`` (a rerun commits a new
+    attempt, never appends). Returns (table, rows)."""
     attempt = lake.new_attempt(lake_root)
 
     def land(name: str) -> int:
-        df = read_table(spark, source_root, name)
+        df = tables[name]
         obs = Observation(f"ingest-{name}-{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(os.path.join(attempt, name))
         return int(obs.get["rows"])
 
-    counts = list(run_concurrently({name: (lambda n=name: land(n)) for name in RAW_SCHEMAS}).items())
+    counts = list(run_concurrently({name: (lambda n=name: land(n)) for name in tables}).items())
     lake.commit(spark, lake_root, attempt, dict(counts))
     return spark.createDataFrame(counts, "table string, rows long")
 
@@ -218,14 +245,14 @@ def validation_rules(raw: RawTables) -> list[tuple[str, str, DataFrame]]:
     """(table, rule, offending rows) for every rule checked before a release."""
     f, p, a = raw.filings, raw.processes, raw.accidents
     pc, ac, pn = raw.process_chemicals, raw.accident_chemicals, raw.process_naics
-    chem_ids = bounded_broadcast(raw.chemicals.select("ChemicalID"))
+    chem_ids = raw.chemicals.select("ChemicalID")
     filing_ids = f.select(F.col("FacilityID").alias("_fid"))
     rules = [(name, "duplicate_key", _repeated(raw.tables()[name], key)) for name, key in LOOKUP_KEYS.items()]
     rules += [
         ("raw_filings", "duplicate_key", _repeated(f, "FacilityID")),
         ("raw_filings", "null_facility", f.where(F.col("EPAFacilityID").isNull())),
         ("raw_filings", "unknown_reason", f.where(F.col("RMPSubmissionReasonCode").isNotNull()).join(
-            bounded_broadcast(raw.reasons.select("LookupCode")),
+            raw.reasons.select("LookupCode"),
             F.col("RMPSubmissionReasonCode") == F.col("LookupCode"), "left_anti")),
         ("raw_processes", "orphan", p.join(filing_ids, p["FacilityID"] == filing_ids["_fid"], "left_anti")),
         ("raw_accidents", "orphan", a.join(filing_ids, a["FacilityID"] == filing_ids["_fid"], "left_anti")),
@@ -243,7 +270,7 @@ def validation_rules(raw: RawTables) -> list[tuple[str, str, DataFrame]]:
         ("raw_process_naics", "orphan", pn.join(p.select(F.col("ProcessID").alias("_pid")),
                                                 pn["ProcessID"] == F.col("_pid"), "left_anti")),
         ("raw_process_naics", "unknown_code", pn.where(F.col("NAICSCode").isNotNull()).join(
-            bounded_broadcast(raw.naics.select("NAICS_CODE")), F.col("NAICSCode") == F.col("NAICS_CODE"), "left_anti")),
+            raw.naics.select("NAICS_CODE"), F.col("NAICSCode") == F.col("NAICS_CODE"), "left_anti")),
     ]
     return rules
 

@@ -32,13 +32,20 @@ def commit(spark: SparkSession, root: str, attempt: str, info: dict | None = Non
         .coalesce(1).write.mode("errorifexists").json(marker)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether ``error`` says that a path does not exist, and nothing else."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     """The attempt folder of the newest commit under ``root``, or None when nothing is committed."""
     try:
         commits = spark.read.schema("attempt string, committed_at long, info string").json(
             os.path.join(root, COMMITS, "*"))
         row = commits.orderBy("committed_at", ascending=False).select("attempt").first()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
     return row["attempt"] if row else None
 

@@ -5,18 +5,24 @@ from __future__ import annotations
 import dataclasses
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantrisk.schemas import RAW_SCHEMAS
+from plantrisk.sources import lake
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table (a Parquet file or folder named ``<name>.parquet`` or ``<name>``)."""
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    """Scan one raw table (a Parquet file or folder named ``<name>.parquet`` or ``<name>``). Spark looks for
+    it, so ``root`` may be in any store that Spark reads."""
+    reader = spark.read.schema(RAW_SCHEMAS[name])
+    try:
+        return reader.parquet(os.path.join(root, f"{name}.parquet"))
+    except AnalysisException as e:
+        if not lake.is_missing(e):
+            raise
+    return reader.parquet(os.path.join(root, name))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -40,10 +46,14 @@ class RawTables:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RawTables":
-        prior_path = os.path.join(root, "lkp_naics_prior.parquet")
-        prior = read_table(spark, root, "lkp_naics_prior") if (
-            os.path.exists(prior_path) or os.path.exists(os.path.join(root, "lkp_naics_prior"))
-        ) else None
+        """The tables in ``root``, or in its newest complete landing if tables were landed there."""
+        root = lake.resolve(spark, root)
+        try:
+            prior = read_table(spark, root, "lkp_naics_prior")
+        except AnalysisException as e:
+            if not lake.is_missing(e):
+                raise
+            prior = None
         return cls(
             filings=read_table(spark, root, "raw_filings"),
             processes=read_table(spark, root, "raw_processes"),
@@ -79,8 +89,10 @@ class RawTables:
     def as_of(self, cutoff: str) -> "RawTables":
         """The database as it stood before ``cutoff``: filings received earlier (receipt text below
         the cut-off, NULL excluded) with their rows, and the prior code list as the code table."""
+        if self.naics_prior is None:
+            raise ValueError("a past release needs the prior industry-code table (lkp_naics_prior)")
         old = self.restricted_to(self.filings.where(F.col("ReceiptDate") < F.lit(cutoff)))
-        return dataclasses.replace(old, naics=self.naics_prior if self.naics_prior is not None else self.naics)
+        return dataclasses.replace(old, naics=self.naics_prior)
 
     def tables(self) -> dict[str, DataFrame]:
         """Lake name -> DataFrame, for jobs that treat every raw table alike."""

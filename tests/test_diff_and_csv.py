@@ -24,7 +24,7 @@ def test_naics_change_set(spark):
     flat = {(r.change_type, r.key, r.column_name, r.old_value, r.new_value) for r in d.flat().collect()}
     assert flat == {("added", "9999", None, None, None), ("removed", "4452", None, None, None),
                     ("changed", "48-49", "Description", "Haulage", "Haulage and storage")}
-    records = {r.section: r for r in d.change_set().collect()}
+    records = {r.section: r for r in d.change_set().where("key is not null or column is not null").collect()}
     assert records["added"].row == {"NAICSCode": "9999", "Description": "Other"}
     assert records["changed"].changes == {"Description": ["Haulage", "Haulage and storage"]}
     assert d.columns_added == [] and d.columns_removed == []

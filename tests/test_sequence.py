@@ -14,14 +14,18 @@ def test_hot_group_split_across_partitions_matches_window(spark):
     # Group "hot" holds most rows, so the range partitioner cuts inside it.
     rows = [("hot", i, f"v{i % 7}") for i in range(3000)] + [(f"g{j}", i, f"w{i}") for j in range(40) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, k long, v string").repartition(8)
-    got = group_sequence(df, "g", [F.col("k").asc()], lag=["v"], lead=["v"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = group_sequence(df, "g", [F.col("k").asc()], lag=["v"], lead=["v"])
+        chunks = got.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert chunks > 1
     w = Window.partitionBy("g").orderBy("k")
     want = df.select("g", "k", "v", F.row_number().over(w).cast("bigint").alias("seq"),
                      F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert got.count() == want.count()
-    chunks = got.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
-    assert chunks >= 1
 
 
 def test_owner_changes_normalise_names(spark):
