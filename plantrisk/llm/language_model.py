@@ -11,7 +11,7 @@ after it, and the rest to the distribution of the context without its first word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +25,31 @@ from plantrisk.llm.text import mix, slices, stored, words
 BLOCK_BYTES = 3_000_000
 SHARD_TOKENS = 600_000  # of the corpus, per shard
 END, START = np.uint64(1), np.uint64(2)  # hashes of the tokens around each text
+HALF, LOWER_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 FIELDS = "words", "word_counts", "contexts", "sizes", "next_words", "counts"
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first, which compresses well when most are small."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte, all lowest bytes first, which suits numbers that are mostly small."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _numbers(planes: bytes, kind: type) -> np.ndarray:
+def _numbers(packed: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    planes = pa.decompress(packed[4:], int.from_bytes(packed[:4], "little") * size, "zstd")
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _packed_steps(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them."""
+    return _packed(np.diff(ascending, prepend=ascending.dtype.type(0)))
+
+
+def _summed(packed: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_numbers(packed, kind), dtype=kind)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbers into a sorted list of their distinct word hashes."""
     part = TaskContext.get().partitionId()
@@ -48,7 +60,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens[np.arange(len(hashes)) + text] = hashes
         known, codes = np.unique(np.append(tokens, START), return_inverse=True)
         one = {"block": pa.array([part << 32 | i]), "n_tokens": pa.array([len(tokens)]),
-               "known": pa.array([known.tobytes()]), "codes": pa.array([_planes(codes[:-1].astype(np.uint32))]),
+               "known": pa.array([_packed_steps(known)]), "codes": pa.array([_packed(codes[:-1].astype(np.uint32))]),
                "lengths": pa.array([n.tolist()], pa.list_(pa.int64())), "train": _listed(batch["train"]), "ids": _listed(batch["id"])}
         yield pa.RecordBatch.from_pydict(one)
 
@@ -64,7 +76,7 @@ class Questions:
     -1 at the start of a text, where the longer context does not exist."""
 
     def __init__(self, block: dict):
-        self.known = np.frombuffer(block["known"], np.uint64)
+        self.known = _summed(block["known"], np.uint64)
         code = _numbers(block["codes"], np.uint32).astype(np.int64)
         lengths = np.array(block["lengths"], np.int64)
         train = np.repeat(np.array(block["train"], bool), lengths)
@@ -83,11 +95,12 @@ class Questions:
 
         two, two_sizes = np.unique(pairs // n, return_counts=True)
         three, three_sizes = np.unique(triples // n, return_counts=True)
-        hashes = np.concatenate((mix(self.known[two] + np.uint64(3)),
-                                 mix(self.known[pairs[three] // n] * np.uint64(5) + self.known[pairs[three] % n])))
-        self.contexts = hashes >> np.uint64(16)
+        self.contexts = np.concatenate((mix(self.known[two] + np.uint64(3)),
+                                        mix(self.known[pairs[three] // n] * np.uint64(5) + self.known[pairs[three] % n])))
         self.sizes = np.concatenate((two_sizes, three_sizes))
-        self.next_words = (self.known >> np.uint64(32)).astype(np.uint32)[np.concatenate((pairs % n, triples % n))]
+        next_words = (self.known >> HALF).astype(np.uint32)
+        after_two = next_words & np.uint32(0xFFFFFF00)  # 24 bits tell the few words after a pair apart
+        self.next_words = np.concatenate((next_words[pairs % n], after_two[triples % n]))
         self.counts = np.concatenate((np.bincount(pair[train], minlength=len(pairs)), np.bincount(triple[train[inside]], minlength=len(triples))))
 
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -96,14 +109,20 @@ class Questions:
         self.context_of = np.where(self.gram_of >= 0, owner[self.gram_of], -1)
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(shard, its words, its contexts, its n-grams), as places in this block's lists."""
-        word, context = (self.known % np.uint64(shards)).astype(np.int64), (self.contexts % np.uint64(shards)).astype(np.int64)
-        gram = np.repeat(context, self.sizes)
-        orders = [np.argsort(x, kind="stable") for x in (word, context, gram)]
-        cuts = [np.searchsorted(x[o], np.arange(shards + 1)) for x, o in zip((word, context, gram), orders, strict=True)]
+        """(shard, its words, its contexts, its n-grams), as places in this block's lists. The upper half of a hash
+        names the shard; words and the lower halves of contexts ascend within it."""
+        word, context = (((x >> HALF) * np.uint64(shards)) >> HALF for x in (self.known, self.contexts))
+        order = np.argsort((context << HALF) | (self.contexts & LOWER_HALF))
+        sizes = self.sizes[order]
+        ends = np.cumsum(sizes)
+        starts = (np.cumsum(self.sizes) - self.sizes)[order]
+        gram = np.repeat(starts - (ends - sizes), sizes) + np.arange(len(self.counts))
+        every = np.arange(shards + 1, dtype=np.uint64)
+        words, contexts = np.searchsorted(word, every), np.searchsorted(context[order], every)
+        grams = np.append(0, ends)[contexts]
         for s in range(shards):
-            if any(c[s] < c[s + 1] for c in cuts):
-                yield s, *(o[c[s]:c[s + 1]] for o, c in zip(orders, cuts, strict=True))
+            if words[s] < words[s + 1] or contexts[s] < contexts[s + 1]:
+                yield s, np.arange(words[s], words[s + 1]), order[contexts[s]:contexts[s + 1]], gram[grams[s]:grams[s + 1]]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -112,40 +131,43 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
             block = batch.slice(i, 1).to_pylist()[0]
             q, rows = Questions(block), []
             for shard, word, context, gram in q.by_shard(shards):
-                rows.append({"shard": shard, "block": block["block"], "words": _planes(q.known[word]), "word_counts": _planes(q.word_counts[word].astype(np.uint32)),
-                             "contexts": _planes(q.contexts[context]), "sizes": _planes(q.sizes[context].astype(np.uint32)),
-                             "next_words": _planes(q.next_words[gram]), "counts": _planes(q.counts[gram].astype(np.uint32))})
+                rows.append({"shard": shard, "block": block["block"], "words": _packed_steps(q.known[word]), "word_counts": _packed(q.word_counts[word].astype(np.uint32)),
+                             "contexts": _packed_steps(q.contexts[context].astype(np.uint32)), "sizes": _packed(q.sizes[context].astype(np.uint32)),
+                             "next_words": _packed(q.next_words[gram]), "counts": _packed(q.counts[gram].astype(np.uint32))})
             yield pa.RecordBatch.from_pylist(rows)
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """One shard: sums the counts of all blocks, builds the trie, and answers each block."""
-    kinds = dict(zip(FIELDS, (np.uint64, np.uint32, np.uint64, np.uint32, np.uint32, np.uint32), strict=True))
-    parts = {name: [_numbers(x.as_py(), kind) for x in table[name]] for name, kind in kinds.items()}
-    asked = {name: np.concatenate(x) for name, x in parts.items()}
-
-    _, word = np.unique(asked["words"], return_inverse=True)
-    totals = np.bincount(word, weights=asked["word_counts"]).astype(np.int64)
-
-    sizes = asked["sizes"].astype(np.int64)
-    seen = asked["counts"] > 0
-    contexts, context = np.unique(asked["contexts"], return_inverse=True)
-    grams = (np.repeat(context, sizes)[seen].astype(np.uint64) << np.uint64(32)) | asked["next_words"][seen]
-    order = np.argsort(grams)
-    grams, counts = grams[order], asked["counts"][seen][order].astype(np.int64)
-    fresh = np.flatnonzero(np.append(np.ones(min(1, len(grams)), bool), grams[1:] != grams[:-1]))
-    grams, counts = grams[fresh], np.add.reduceat(counts, fresh) if len(fresh) else counts
-    used, follow = np.unique((grams >> np.uint64(32)).astype(np.int64), return_counts=True)
-    trie = Trie(contexts[used], follow, (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32), counts)
-    rests, shares = trie.look_up(asked["contexts"], sizes, asked["next_words"])
-
-    def cut(values: np.ndarray, like: str) -> list[bytes]:
-        ends = np.cumsum([0, *map(len, parts[like])])
-        return [_planes(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    """One shard: sums the counts of all blocks, builds the trie, looks up each distinct question once and answers
+    each block."""
+    def parts(name: str, kind: type, read: Callable = _numbers) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all blocks, and where each block's end."""
+        each = [read(x.as_py(), kind) for x in table[name]]
+        return np.concatenate(each), np.cumsum([len(x) for x in each])[:-1]
+
+    def cut(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [_packed(x) for x in np.split(values, ends)]
+
+    words, word_ends = parts("words", np.uint64, _summed)
+    _, word = np.unique(words, return_inverse=True)
+    totals = np.bincount(word, weights=parts("word_counts", np.uint32)[0]).astype(np.int64)
+
+    contexts, context_ends = parts("contexts", np.uint32, _summed)
+    contexts, context = np.unique(contexts, return_inverse=True)
+    grams, gram_ends = parts("next_words", np.uint32)
+    grams = (np.repeat(context, parts("sizes", np.uint32)[0]).astype(np.uint64) << HALF) | grams
+    grams, gram = np.unique(grams, return_inverse=True)
+    counts = np.bincount(gram, weights=parts("counts", np.uint32)[0]).astype(np.int64)
+
+    of, next_words = (grams >> HALF).astype(np.int64), grams.astype(np.uint32)
+    seen = counts > 0
+    used, follow = np.unique(of[seen], return_counts=True)
+    trie = Trie(contexts[used], follow, next_words[seen], counts[seen])
+    rests, shares = trie.look_up(contexts, np.bincount(of, minlength=len(contexts)), next_words)
 
     first = np.arange(table.num_rows) == 0  # the shard's own sums stand in one of its rows
-    return pa.table({"block": table["block"], "shard": table["shard"], "totals": cut(totals[word], "words"),
-                     "rests": cut(rests, "contexts"), "shares": cut(shares, "next_words"),
+    return pa.table({"block": table["block"], "shard": table["shard"], "totals": cut(totals[word], word_ends),
+                     "rests": cut(rests[context], context_ends), "shares": cut(shares[gram], gram_ends),
                      "distinct": np.where(first, (totals > 0).sum(), 0), "tokens": np.where(first, totals.sum(), 0)})
 
 
