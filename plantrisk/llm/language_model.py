@@ -11,6 +11,7 @@ after it, and the rest to the distribution of the context without its first word
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,28 +23,29 @@ from pyspark.sql import functions as F
 from plantrisk.llm.ngram_trie import PROBABILITY, Trie
 from plantrisk.llm.text import mix, slices, stored, words
 
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 6_000_000
 SHARD_TOKENS = 600_000  # of the corpus, per shard
 END, START = np.uint64(1), np.uint64(2)  # hashes of the tokens around each text
 HALF, LOWER_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
+PAIR = np.uint64(1 << 31)  # set in the hashes of contexts of two words, which so come after the others
 FIELDS = "words", "word_counts", "contexts", "sizes", "next_words", "counts"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers compressed byte by byte, all lowest bytes first, which suits numbers that are mostly small."""
     planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
-    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+    codec = zlib.compressobj(1, strategy=zlib.Z_RLE)  # a new Huffman code every few thousand bytes
+    return codec.compress(planes) + codec.flush()
 
 
 def _numbers(packed: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    planes = pa.decompress(packed[4:], int.from_bytes(packed[:4], "little") * size, "zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _packed_steps(ascending: np.ndarray) -> bytes:
-    """Ascending numbers as the steps between them."""
-    return _packed(np.diff(ascending, prepend=ascending.dtype.type(0)))
+def _packed_steps(numbers: np.ndarray) -> bytes:
+    """Numbers, most of them ascending, as the steps between them; a step down wraps around."""
+    return _packed(np.diff(numbers, prepend=numbers.dtype.type(0)))
 
 
 def _summed(packed: bytes, kind: type) -> np.ndarray:
@@ -51,14 +53,18 @@ def _summed(packed: bytes, kind: type) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbers into a sorted list of their distinct word hashes."""
+    """Documents as numbers into a list of their distinct word hashes, where the most frequent ones come first so
+    that most numbers fit a byte."""
     part = TaskContext.get().partitionId()
     for i, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
         hashes, text = words(batch["text"])
         n = np.bincount(text, minlength=batch.num_rows) + 1
         tokens = np.full(int(n.sum()), END)
         tokens[np.arange(len(hashes)) + text] = hashes
-        known, codes = np.unique(np.append(tokens, START), return_inverse=True)
+        known, codes, times = np.unique(np.append(tokens, START), return_inverse=True, return_counts=True)
+        frequent = np.argsort(-times)[:256]
+        order = np.append(frequent, np.delete(np.arange(len(known)), frequent))
+        known, codes = known[order], np.argsort(order)[codes]
         one = {"block": pa.array([part << 32 | i]), "n_tokens": pa.array([len(tokens)]),
                "known": pa.array([_packed_steps(known)]), "codes": pa.array([_packed(codes[:-1].astype(np.uint32))]),
                "lengths": pa.array([n.tolist()], pa.list_(pa.int64())), "train": _listed(batch["train"]), "ids": _listed(batch["id"])}
@@ -76,8 +82,9 @@ class Questions:
     -1 at the start of a text, where the longer context does not exist."""
 
     def __init__(self, block: dict):
-        self.known = _summed(block["known"], np.uint64)
-        code = _numbers(block["codes"], np.uint32).astype(np.int64)
+        known = _summed(block["known"], np.uint64)
+        order = np.argsort(known)
+        self.known, code = known[order], np.argsort(order)[_numbers(block["codes"], np.uint32)]
         lengths = np.array(block["lengths"], np.int64)
         train = np.repeat(np.array(block["train"], bool), lengths)
         first = np.cumsum(lengths) - lengths
@@ -95,18 +102,18 @@ class Questions:
 
         two, two_sizes = np.unique(pairs // n, return_counts=True)
         three, three_sizes = np.unique(triples // n, return_counts=True)
-        self.contexts = np.concatenate((mix(self.known[two] + np.uint64(3)),
-                                        mix(self.known[pairs[three] // n] * np.uint64(5) + self.known[pairs[three] % n])))
+        one_word, two_words = self.known[two] + np.uint64(3), self.known[pairs[three] // n] * np.uint64(5) + self.known[pairs[three] % n]
+        self.contexts = np.concatenate((mix(one_word) & ~PAIR, mix(two_words) | PAIR))
         self.sizes = np.concatenate((two_sizes, three_sizes))
         next_words = (self.known >> HALF).astype(np.uint32)
         after_two = next_words & np.uint32(0xFFFFFF00)  # 24 bits tell the few words after a pair apart
         self.next_words = np.concatenate((next_words[pairs % n], after_two[triples % n]))
         self.counts = np.concatenate((np.bincount(pair[train], minlength=len(pairs)), np.bincount(triple[train[inside]], minlength=len(triples))))
 
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.gram_of = np.full((2, len(code)), -1)
+        owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        self.gram_of = np.full((2, len(code)), -1, np.int32)
         self.gram_of[0], self.gram_of[1, inside] = pair, triple + len(pairs)
-        self.context_of = np.where(self.gram_of >= 0, owner[self.gram_of], -1)
+        self.context_of = np.where(self.gram_of >= 0, owner[self.gram_of], np.int32(-1))
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(shard, its words, its contexts, its n-grams), as places in this block's lists. The upper half of a hash
@@ -133,7 +140,7 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
             for shard, word, context, gram in q.by_shard(shards):
                 rows.append({"shard": shard, "block": block["block"], "words": _packed_steps(q.known[word]), "word_counts": _packed(q.word_counts[word].astype(np.uint32)),
                              "contexts": _packed_steps(q.contexts[context].astype(np.uint32)), "sizes": _packed(q.sizes[context].astype(np.uint32)),
-                             "next_words": _packed(q.next_words[gram]), "counts": _packed(q.counts[gram].astype(np.uint32))})
+                             "next_words": _packed_steps(q.next_words[gram]), "counts": _packed(q.counts[gram].astype(np.uint32))})
             yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -154,7 +161,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
     contexts, context_ends = parts("contexts", np.uint32, _summed)
     contexts, context = np.unique(contexts, return_inverse=True)
-    grams, gram_ends = parts("next_words", np.uint32)
+    grams, gram_ends = parts("next_words", np.uint32, _summed)
     grams = (np.repeat(context, parts("sizes", np.uint32)[0]).astype(np.uint64) << HALF) | grams
     grams, gram = np.unique(grams, return_inverse=True)
     counts = np.bincount(gram, weights=parts("counts", np.uint32)[0]).astype(np.int64)
@@ -205,7 +212,7 @@ def score_documents(docs: DataFrame, train_col: str = "train", id_col: str = "do
     shards = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS + 1
 
     questions = blocks.mapInArrow(lambda b: _ask(b, shards), "shard long, block long, " + ", ".join(f"{f} binary" for f in FIELDS))
-    answers = stored(questions.groupBy("shard").applyInArrow(
+    answers = stored(questions.repartition(shards // 2 + 1, "shard").groupBy("shard").applyInArrow(
         _answer, "block long, shard long, totals binary, rests binary, shares binary, distinct long, tokens long"), "answers")
     sums = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
     n_train, n_distinct = sums["n"], sums["v"]
