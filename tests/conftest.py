@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from plantrisk.session import DEFAULT_CONF
+
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -17,11 +19,9 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="plantrisk-test-ckpt-")
-    s = (SparkSession.builder.master("local[4]")
+    s = (SparkSession.builder.master("local[4]").config(map=DEFAULT_CONF)
          .config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.sql.adaptive.enabled", "true")
-         .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", ckpt)
          .config("spark.driver.memory", "4g")
          .getOrCreate())
