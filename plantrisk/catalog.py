@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantrisk.plans import analytics as A
 from plantrisk.plans import datasets as D
+from plantrisk.plans import history as H
 from plantrisk.plans import releases as R
 from plantrisk.plans import views as V
 from plantrisk.session import fresh_dir
@@ -113,6 +114,30 @@ def accidents_by_naics_code(spark: SparkSession, root: str) -> DataFrame:
     return A.accidents_by_naics_code(_raw(spark, root))
 
 
+def accident_causes_and_remedies(spark: SparkSession, root: str) -> DataFrame:
+    return A.accident_causes_and_remedies(_raw(spark, root))
+
+
+def company_accident_record(spark: SparkSession, root: str) -> DataFrame:
+    return A.company_accident_record(_raw(spark, root))
+
+
+def facility_name_runs(spark: SparkSession, root: str) -> DataFrame:
+    return A.facility_name_runs(_raw(spark, root))
+
+
+def facility_release_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.facility_release_history(_raw(spark, root))
+
+
+def chemical_inventory_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return H.chemical_inventory_by_year(_raw(spark, root))
+
+
+def omitted_accidents(spark: SparkSession, root: str) -> DataFrame:
+    return H.omitted_accidents(_raw(spark, root))
+
+
 def accident_rereport_groups(spark: SparkSession, root: str) -> DataFrame:
     return A.accident_rereport_groups(_raw(spark, root))
 

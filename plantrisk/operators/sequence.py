@@ -26,11 +26,12 @@ from plantrisk.session import checkpoint_root
 
 
 def group_sequence(df: DataFrame, group: str, order: list[Column], lag: list[str] = (),
-                   lead: list[str] = (), seq: str = "seq") -> DataFrame:
+                   lead: list[str] = (), seq: str = "seq", running: dict[str, str] | None = None) -> DataFrame:
     """``df`` with ``seq`` (1-based position within ``group`` by ``order``), ``prev_<c>`` for
-    each ``c`` in ``lag`` and ``next_<c>`` for each ``c`` in ``lead`` (NULL at group edges).
+    each ``c`` in ``lag`` and ``next_<c>`` for each ``c`` in ``lead`` (NULL at group edges), and for each
+    (name, column) of ``running`` the column's sum from the group's first row to this one.
     NULL is a group like any other. ``order`` must be a total order within each group for positions to be deterministic."""
-    lag, lead = list(lag), list(lead)
+    lag, lead, running = list(lag), list(lead), running or {}
     checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(F.col(group).asc_nulls_first(), *order)
     indexed = sorted_rows.select("*", F.spark_partition_id().alias("_chunk"),
@@ -40,11 +41,14 @@ def group_sequence(df: DataFrame, group: str, order: list[Column], lag: list[str
         F.count(F.lit(1)).alias("_n"),
         *[F.min_by(F.col(c), F.col("_pos")).alias(f"_first_{c}") for c in lead],
         *[F.max_by(F.col(c), F.col("_pos")).alias(f"_last_{c}") for c in lag],
+        *[F.sum(c).alias(f"_sum_{name}") for name, c in running.items()],
     )
     cw = Window.partitionBy(group).orderBy("_chunk")
+    earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
         group, "_chunk",
-        F.coalesce(F.sum("_n").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_sum_{name}") for name in running],
         *[F.lag(f"_last_{c}").over(cw).alias(f"_before_{c}") for c in lag],
         *[F.lead(f"_first_{c}").over(cw).alias(f"_after_{c}") for c in lead],
     )
@@ -59,5 +63,6 @@ def group_sequence(df: DataFrame, group: str, order: list[Column], lag: list[str
         (F.col("_offset") + local).alias(seq),
         *[F.when(local == 1, F.col(f"_before_{c}")).otherwise(F.lag(c).over(lw)).alias(f"prev_{c}") for c in lag],
         *[F.when(is_last, F.col(f"_after_{c}")).otherwise(F.lead(c).over(lw)).alias(f"next_{c}") for c in lead],
+        *[(F.col(f"_sum_{name}") + F.sum(c).over(lw)).alias(name) for name, c in running.items()],
     )
     return out

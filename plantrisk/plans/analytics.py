@@ -15,6 +15,8 @@ every row of a hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ DEATH_COLUMNS = ["DeathsWorkers", "DeathsPublicResponders", "DeathsPublic", "Off
 IMPACT_COLUMNS = ["DeathsWorkers", "DeathsPublic", "InjuriesWorkers", "InjuriesPublic", "Evacuated",
                   "OnsitePropertyDamage"]
 
+# Flags of a report: what contributed to the accident, and what was changed after it.
+CAUSE_COLUMNS = [
+    "CF_EquipmentFailure", "CF_HumanError", "CF_ImproperProcedure", "CF_Overpressurization", "CF_UpsetCondition",
+    "CF_BypassCondition", "CF_Maintenance", "CF_ProcessDesignFailure", "CF_UnsuitableEquipment", "CF_UnusualWeather",
+    "CF_ManagementError",
+]
+REMEDY_COLUMNS = [
+    "CI_ImprovedEquipment", "CI_RevisedMaintenance", "CI_RevisedTraining", "CI_RevisedOpProcedures", "CI_NewProcessControls",
+    "CI_NewMitigationSystems", "CI_RevisedERPlan", "CI_ChangedProcess", "CI_ReducedInventory", "CI_None",
+]
+
 
 # --------------------------------------------------------------------------- shared building blocks
 
@@ -74,7 +87,8 @@ def filing_sequence(raw: RawTables, extra: dict[str, Column] | None = None, lag:
                .withColumnRenamed("prev__receipt", "_prev_receipt"))
 
 
-def _finite(c: Column) -> Column:
+def finite(c: Column) -> Column:
+    """``c`` where it is a finite number, else NULL."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
@@ -116,7 +130,7 @@ def chemical_release_summary(raw: RawTables) -> DataFrame:
     per_report = rel.groupBy("ChemicalID", "AccidentHistoryID").agg(
         F.first("ChemicalName").alias("ChemicalName"),
         F.count(F.lit(1)).alias("_rows"),
-        F.sum(_finite(F.col("QuantityReleased"))).alias("_qty"),
+        F.sum(finite(F.col("QuantityReleased"))).alias("_qty"),
     )
     return per_report.groupBy("ChemicalID").agg(
         F.first("ChemicalName").alias("ChemicalName"),
@@ -160,6 +174,39 @@ def accidents_by_naics_code(raw: RawTables) -> DataFrame:
         "code", "description", "accidents", "facilities")
 
 
+def accident_causes_and_remedies(raw: RawTables) -> DataFrame:
+    """Per contributing factor and corrective change: surviving reports with the factor, those with the change too,
+    and their share. Every pair has a row, also where nothing was reported. One aggregate without a key counts all
+    pairs at once, so that tasks exchange one row each."""
+    flag = lambda c: F.coalesce(F.col(c) == "Y", F.lit(False))
+    rows = D.surviving_reports(raw, extra=[*CAUSE_COLUMNS, *REMEDY_COLUMNS])
+    counts = rows.agg(*[F.count_if(flag(f)).alias(f) for f in CAUSE_COLUMNS],
+                      *[F.count_if(flag(f) & flag(c)).alias(f"{f}+{c}") for f in CAUSE_COLUMNS for c in REMEDY_COLUMNS])
+    pairs = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.lit(c).alias("change"), F.col(f).alias("factor_accidents"), F.col(f"{f}+{c}").alias("accidents"))
+        for f in CAUSE_COLUMNS for c in REMEDY_COLUMNS])))
+    return pairs.withColumn("share", F.when(F.col("factor_accidents") > 0, F.col("accidents") / F.col("factor_accidents")))
+
+
+def company_accident_record(raw: RawTables) -> DataFrame:
+    """Per parent company (normalised name, NULL a group): surviving reports, their facilities and deaths. An accident
+    counts for the owner named in the first filing that reported it, whoever owns the facility later. Reports are
+    summed per filing first, so one aggregate finds both the first filing and the one whose reports survive."""
+    deaths = reduce(Column.__add__, [F.coalesce(F.col(c), F.lit(0)) for c in DEATH_COLUMNS])
+    rows = D.report_keys(raw, extra=DEATH_COLUMNS, filing_extra=["ParentCompanyName"]).where(
+        F.col("_has_filing") & F.col("EPAFacilityID").isNotNull() & F.col("AccidentDate").isNotNull())
+    per_filing = rows.groupBy("EPAFacilityID", "AccidentDate", "SubmissionID").agg(
+        F.first("_ValidationDate").alias("_vd"), F.first("_ReceiptDate").alias("_rd"),
+        F.first("ParentCompanyName").alias("_owner"), F.count(F.lit(1)).alias("_n"), F.sum(deaths).alias("_deaths"))
+    per_day = per_filing.groupBy("EPAFacilityID", "AccidentDate").agg(
+        F.max(F.struct("_vd", "_rd", "SubmissionID", "_n", "_deaths")).alias("_kept"),
+        F.min(F.struct("_rd", "SubmissionID", "_owner")).alias("_first"))
+    per_facility = per_day.groupBy(normalize_name(F.col("_first._owner")).alias("owner"), "EPAFacilityID").agg(
+        F.sum("_kept._n").alias("_n"), F.sum("_kept._deaths").alias("_deaths"))
+    return per_facility.groupBy("owner").agg(F.sum("_n").alias("accidents"), F.count(F.lit(1)).alias("facilities"),
+                                             F.sum("_deaths").alias("deaths"))
+
+
 def accident_rereport_groups(raw: RawTables) -> DataFrame:
     """Per (facility, accident day) with a filing: reports, distinct filings, smallest filing id,
     the winning filing and how many reports it holds. Two aggregates, both map-side combined."""
@@ -244,7 +291,7 @@ def facilities_by_chemical_latest(raw: RawTables) -> DataFrame:
     latest = latest_filings(raw).select("FacilityID", "EPAFacilityID")
     held = held_by_filing(raw, latest)
     per_fac = held.groupBy("ChemicalID", "EPAFacilityID").agg(
-        F.first("ChemicalName").alias("ChemicalName"), F.max(_finite(F.col("Quantity"))).alias("_q"))
+        F.first("ChemicalName").alias("ChemicalName"), F.max(finite(F.col("Quantity"))).alias("_q"))
     return per_fac.groupBy("ChemicalID").agg(
         F.first("ChemicalName").alias("ChemicalName"), F.count(F.lit(1)).alias("facilities"),
         F.max("_q").alias("max_quantity"))
@@ -261,16 +308,18 @@ def state_chemical_holdings_latest(raw: RawTables) -> DataFrame:
 
 def naics_sector_summary(raw: RawTables) -> DataFrame:
     """Per two-digit sector (first two characters of a code, untrimmed): facilities whose latest
-    filing lists a code in it, with the sector's own description when the code table has one."""
+    filing lists a code in it and their surviving accident reports, with the sector's own description
+    when the code table has one."""
     latest = latest_filings(raw).select("FacilityID", "EPAFacilityID")
     procs = raw.processes.join(latest, "FacilityID")
     codes = raw.process_naics.where(F.col("NAICSCode").isNotNull()).join(procs, "ProcessID")
     per_fac = codes.groupBy(F.substring("NAICSCode", 1, 2).alias("sector"), "EPAFacilityID").count()
-    per_sector = per_fac.groupBy("sector").agg(F.count(F.lit(1)).alias("facilities"))
+    per_sector = per_fac.join(facility_accident_counts(raw), "EPAFacilityID", "left").groupBy("sector").agg(
+        F.count(F.lit(1)).alias("facilities"), F.coalesce(F.sum("accidents"), F.lit(0).cast("bigint")).alias("accidents"))
     lk = raw.naics.select(F.col("NAICS_CODE").alias("_c"),
                                             F.col("NAICS_DESCRIPTION").alias("description"))
     return per_sector.join(lk, per_sector["sector"] == lk["_c"], "left").select(
-        "sector", "description", "facilities")
+        "sector", "description", "facilities", "accidents")
 
 
 def deregistered_facilities(raw: RawTables) -> DataFrame:
@@ -337,6 +386,18 @@ def facility_submission_timeline(raw: RawTables) -> DataFrame:
                       gap.cast("int").alias("days_since_prev"))
 
 
+def facility_name_runs(raw: RawTables) -> DataFrame:
+    """Each filing's place in its facility's sequence, previous filing, gap in days and the number of the run of equal
+    names it belongs to (exact text, NULL equal to NULL)."""
+    seq = filing_sequence(raw, extra={"FacilityName": F.col("FacilityName")}, lag=["FacilityName"])
+    new_name = (F.col("seq") == 1) | ~F.col("FacilityName").eqNullSafe(F.col("prev_FacilityName"))
+    gap = F.datediff(iso_date(F.col("_receipt")), iso_date(F.col("_prev_receipt")))
+    steps = seq.select(F.col("FacilityID").alias("SubmissionID"), "EPAFacilityID", F.col("seq").cast("bigint").alias("seq"),
+                       "prev_submission_id", gap.cast("int").alias("days_since_prev"), new_name.cast("bigint").alias("_new"))
+    runs = group_sequence(steps, "EPAFacilityID", [F.col("seq").asc()], seq="_seq", running={"name_run": "_new"})
+    return runs.drop("_new", "_seq")
+
+
 def facility_name_history(raw: RawTables) -> DataFrame:
     """Runs of consecutive filings with the same exact name (NULL equal to NULL), one row each.
     A run starts where the name differs from the previous filing's and ends where it differs from

@@ -374,11 +374,20 @@ def facilities(raw: RawTables, rows: DataFrame | None = None) -> DataFrame:
     the child tables are aggregated once for both outputs."""
     winners = latest_filing_ids(raw)
     if rows is None:
-        base = winners.join(submission_meta(raw).drop("EPAFacilityID"), "SubmissionID")
-        rows = _rolled_up(base, raw, latest_filing_keys(raw))
-    else:
-        rows = winners.join(rows.drop("EPAFacilityID"), "SubmissionID")
+        return facilities_of(raw, winners, latest_filing_keys(raw))
+    return _published_facilities(winners.join(rows.drop("EPAFacilityID"), "SubmissionID"))
+
+
+def facilities_of(raw: RawTables, winners: DataFrame, only: DataFrame, *extra: str) -> DataFrame:
+    """Published facilities built from the given filings: ``winners`` has EPAFacilityID, SubmissionID, ``_filings``
+    and any ``extra`` columns to keep in front; ``only`` lists its SubmissionIDs."""
+    base = winners.join(submission_meta(raw).drop("EPAFacilityID"), "SubmissionID")
+    return _published_facilities(_rolled_up(base, raw, only), *extra)
+
+
+def _published_facilities(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(
+        *extra,
         "EPAFacilityID",
         F.col("FacName").alias("Name"),
         F.col("FacCompany1").alias("LatestCompany1"),
