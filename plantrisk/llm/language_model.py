@@ -117,7 +117,8 @@ class Questions:
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(shard, its words, its contexts, its n-grams), as places in this block's lists. The upper half of a hash
-        names the shard; words and the lower halves of contexts ascend within it."""
+        names the shard; words and the lower halves of contexts ascend within it. Shards that hold none of them are
+        listed too, since each also tells its share of the corpus totals."""
         word, context = (((x >> HALF) * np.uint64(shards)) >> HALF for x in (self.known, self.contexts))
         order = np.argsort((context << HALF) | (self.contexts & LOWER_HALF))
         sizes = self.sizes[order]
@@ -128,8 +129,7 @@ class Questions:
         words, contexts = np.searchsorted(word, every), np.searchsorted(context[order], every)
         grams = np.append(0, ends)[contexts]
         for s in range(shards):
-            if words[s] < words[s + 1] or contexts[s] < contexts[s + 1]:
-                yield s, np.arange(words[s], words[s + 1]), order[contexts[s]:contexts[s + 1]], gram[grams[s]:grams[s + 1]]
+            yield s, np.arange(words[s], words[s + 1]), order[contexts[s]:contexts[s + 1]], gram[grams[s]:grams[s + 1]]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -172,17 +172,18 @@ def _answer(table: pa.Table) -> pa.Table:
     trie = Trie(contexts[used], follow, next_words[seen], counts[seen])
     rests, shares = trie.look_up(contexts, np.bincount(of, minlength=len(contexts)), next_words)
 
-    first = np.arange(table.num_rows) == 0  # the shard's own sums stand in one of its rows
+    every = np.ones(table.num_rows, np.int64)
     return pa.table({"block": table["block"], "shard": table["shard"], "totals": cut(totals[word], word_ends),
                      "rests": cut(rests[context], context_ends), "shares": cut(shares[gram], gram_ends),
-                     "distinct": np.where(first, (totals > 0).sum(), 0), "tokens": np.where(first, totals.sum(), 0)})
+                     "distinct": every * (totals > 0).sum(), "tokens": every * totals.sum()})
 
 
-def _score(block: pa.Table, answers: pa.Table, shards: int, n_train: int, n_distinct: int) -> pa.Table:
+def _score(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     ids, block = block["ids"].combine_chunks().flatten(), block.to_pylist()[0]
     q = Questions(block)
     totals, rests, shares = np.zeros(len(q.known), np.int64), np.ones(len(q.sizes), np.uint8), np.zeros(len(q.counts), np.uint8)
     answer = {row["shard"]: row for row in answers.to_pylist()}
+    n_train, n_distinct = (sum(row[x] for row in answer.values()) for x in ("tokens", "distinct"))
     for shard, word, context, gram in q.by_shard(shards):
         totals[word] = _numbers(answer[shard]["totals"], np.int64)
         rests[context] = _numbers(answer[shard]["rests"], np.uint8)
@@ -194,7 +195,7 @@ def _score(block: pa.Table, answers: pa.Table, shards: int, n_train: int, n_dist
     for gram, context in zip(q.gram_of, q.context_of, strict=True):
         p = np.where(gram >= 0, PROBABILITY[shares[gram]] + PROBABILITY[rests[context]] * p, p)
     return pa.table({"id": ids, "n_tokens": block["lengths"],
-                     "n_known": np.add.reduceat((count > 0).astype(np.int64), q.first),
+                     "n_known": np.add.reduceat((count > 0).astype(np.int64), q.first), "train_tokens": np.full(len(ids), n_train),
                      "base_score": np.add.reduceat(np.log10(base), q.first), "score": np.add.reduceat(np.log10(p), q.first)})
 
 
@@ -212,11 +213,9 @@ def score_documents(docs: DataFrame, train_col: str = "train", id_col: str = "do
     shards = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS + 1
 
     questions = blocks.mapInArrow(lambda b: _ask(b, shards), "shard long, block long, " + ", ".join(f"{f} binary" for f in FIELDS))
-    answers = stored(questions.repartition(shards // 2 + 1, "shard").groupBy("shard").applyInArrow(
-        _answer, "block long, shard long, totals binary, rests binary, shares binary, distinct long, tokens long"), "answers")
-    sums = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
-    n_train, n_distinct = sums["n"], sums["v"]
-    scored = blocks.groupBy("block").cogroup(answers.drop("distinct", "tokens").groupBy("block")).applyInArrow(
-        lambda b, a: _score(b, a, shards, n_train, n_distinct),
-        f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
+    answers = questions.repartition(shards // 2 + 1, "shard").groupBy("shard").applyInArrow(
+        _answer, "block long, shard long, totals binary, rests binary, shares binary, distinct long, tokens long")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda b, a: _score(b, a, shards),
+        f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)
