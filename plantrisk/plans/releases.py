@@ -21,7 +21,7 @@ from plantrisk.operators.diff import KeyedDiff, keyed_diff
 from plantrisk.operators.lookup import assert_unique_key
 from plantrisk.plans import datasets as D
 from plantrisk.schemas import LOOKUP_KEYS, RAW_SCHEMAS, RELEASE_KEYS
-from plantrisk.sources import lake
+from plantrisk.sources import buckets, lake
 from plantrisk.sources.csv_release import read_csv_text, write_csv
 from plantrisk.sources.raw import RawTables, read_table
 
@@ -324,21 +324,19 @@ def csv_release_roundtrip(spark: SparkSession, raw: RawTables, out_root: str) ->
 def refresh_facilities(spark: SparkSession, raw: RawTables, table_root: str, new_filings: DataFrame) -> DataFrame:
     """Merge facilities touched by ``new_filings`` into the committed facilities table under
     ``table_root``: those facilities are rebuilt from all their filings (``raw`` must already hold
-    the new rows), all other rows are carried over untouched, and the merged table is committed as
-    a new version. Rerunning after a stop yields the same table. Returns the committed table."""
-    current = lake.current(spark, table_root)
-    if current is None:
-        raise ValueError(f"no committed facilities table under {table_root}")
-    existing = spark.read.parquet(current)
+    the new rows), and only the buckets that hold them are written again. Rerunning after a stop
+    yields the same table. Returns the committed table."""
     touched = new_filings.select(F.col("EPAFacilityID").alias("_k")).distinct()
     affected = raw.filings.join(touched, F.col("EPAFacilityID").eqNullSafe(F.col("_k")), "left_semi")
     rebuilt = D.facilities(raw.restricted_to(affected))
-    kept = existing.join(touched, F.col("EPAFacilityID").eqNullSafe(F.col("_k")), "left_anti")
-    merged = kept.unionByName(rebuilt.select(*existing.columns))
-    attempt = lake.new_attempt(table_root)
-    merged.write.mode("errorifexists").parquet(attempt)
-    lake.commit(spark, table_root, attempt)
-    return spark.read.parquet(attempt)
+
+    def merge(existing: DataFrame | None) -> DataFrame:
+        if existing is None:
+            raise ValueError(f"no committed facilities table under {table_root}")
+        return existing.join(touched, F.col("EPAFacilityID").eqNullSafe(F.col("_k")), "left_anti").unionByName(rebuilt)
+
+    buckets.change(spark, table_root, ["EPAFacilityID"], new_filings, merge)
+    return buckets.read(spark, table_root)
 
 
 def incremental_release_refresh(spark: SparkSession, raw: RawTables, table_root: str,
@@ -346,8 +344,7 @@ def incremental_release_refresh(spark: SparkSession, raw: RawTables, table_root:
     """Start a facilities table from the data received before ``cutoff`` (unless one is already
     committed under ``table_root``), then merge in the facilities touched by all later filings."""
     if lake.current(spark, table_root) is None:
-        attempt = lake.new_attempt(table_root)
-        D.facilities(raw.as_of(cutoff)).write.mode("errorifexists").parquet(attempt)
-        lake.commit(spark, table_root, attempt)
+        old = raw.as_of(cutoff)
+        buckets.change(spark, table_root, ["EPAFacilityID"], old.filings, lambda _: D.facilities(old))
     new_filings = raw.filings.where(~F.coalesce(F.col("ReceiptDate") < F.lit(cutoff), F.lit(False)))
     return refresh_facilities(spark, raw, table_root, new_filings)

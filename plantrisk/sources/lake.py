@@ -14,7 +14,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 COMMITS = "_commits"
 
@@ -37,16 +37,21 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def current(spark: SparkSession, root: str) -> str | None:
-    """The attempt folder of the newest commit under ``root``, or None when nothing is committed."""
+def newest(spark: SparkSession, root: str) -> Row | None:
+    """The newest commit under ``root`` (its ``attempt`` folder and ``info``), or None when nothing is committed."""
     try:
         commits = spark.read.schema("attempt string, committed_at long, info string").json(
             os.path.join(root, COMMITS, "*"))
-        row = commits.orderBy("committed_at", ascending=False).select("attempt").first()
+        return commits.orderBy("committed_at", ascending=False).first()
     except AnalysisException as e:
         if not is_missing(e):
             raise
         return None
+
+
+def current(spark: SparkSession, root: str) -> str | None:
+    """The attempt folder of the newest commit under ``root``, or None when nothing is committed."""
+    row = newest(spark, root)
     return row["attempt"] if row else None
 
 

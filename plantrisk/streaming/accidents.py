@@ -6,7 +6,7 @@ join state, so orphan reports never surface). Every micro-batch of joined report
 the result table for the (facility, accident day) groups it touches: the group's survivors are
 re-ranked together with the new reports. A filing's recency never changes, so a report that lost
 once can never win later, and the current survivors plus the new reports are all the ranking
-needs. Superseded reports are retracted by rewriting only those groups; re-applying a batch after
+needs. Superseded reports are retracted by rewriting only the buckets of those groups; re-applying a batch after
 a failure gives the same table because rows are de-duplicated by report id.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantrisk.functions.dates import day
 from plantrisk.operators.latest import latest_batch
 from plantrisk.schemas import ACCIDENTS, FILINGS
-from plantrisk.sources import lake
+from plantrisk.sources import buckets
 from plantrisk.streaming.filings import run_query
 
 RESULT_COLUMNS = ["AccidentHistoryID", "EPAFacilityID", "SubmissionID", "AccidentDate"]
@@ -33,20 +33,13 @@ def _survivors(rows: DataFrame) -> DataFrame:
 def _apply_batch(spark: SparkSession, table_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        current = lake.current(spark, table_root)
-        touched = batch.select(*_GROUP).distinct()
-        candidates = batch
-        untouched = None
-        if current is not None:
-            old = spark.read.parquet(current)
-            in_touched = (old["EPAFacilityID"] == touched["EPAFacilityID"]) & (old["AccidentDate"] == touched["AccidentDate"])
-            candidates = old.join(touched, in_touched, "left_semi").unionByName(batch)
-            untouched = old.join(touched, in_touched, "left_anti")
-        fresh = _survivors(candidates.dropDuplicates(["AccidentHistoryID"]))
-        merged = fresh if untouched is None else untouched.unionByName(fresh)
-        attempt = lake.new_attempt(table_root)
-        merged.write.mode("errorifexists").parquet(attempt)
-        lake.commit(spark, table_root, attempt, {"batch": batch_id})
+
+        def merge(old: DataFrame | None) -> DataFrame:
+            # Ranking survivors among themselves keeps them all, so whole buckets can be ranked again.
+            rows = batch if old is None else old.unionByName(batch)
+            return _survivors(rows.dropDuplicates(["AccidentHistoryID"]))
+
+        buckets.change(spark, table_root, _GROUP, batch, merge)
         batch.unpersist()
     return write
 
@@ -75,7 +68,7 @@ def maintain_deduplicated_accidents(spark: SparkSession, reports_dir: str, filin
 
 def deduplicated_accidents(spark: SparkSession, table_root: str) -> DataFrame:
     """The committed result: one row per surviving report."""
-    path = lake.current(spark, table_root)
-    if path is None:
+    table = buckets.read(spark, table_root)
+    if table is None:
         raise ValueError(f"nothing committed under {table_root}")
-    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+    return table.select(*RESULT_COLUMNS)

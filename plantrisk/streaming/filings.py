@@ -8,7 +8,7 @@ can be stopped and restarted at any point without losing or repeating rows:
 * :func:`count_filings_by_month` keeps per-(month, type) counts as streaming state with no
   watermark, so arbitrarily late filings still count;
 * :func:`upsert_latest_filings` keeps each facility's latest filing and filing count as
-  streaming state and upserts the changed facilities into a versioned facility table.
+  streaming state and upserts the changed facilities into a facility table.
 
 ``trigger_available_now=True`` processes what is in the folder and stops (batch-style runs and
 tests); ``False`` keeps the query running and returns it.
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantrisk.functions.dates import day, is_iso_day
 from plantrisk.schemas import FILINGS
-from plantrisk.sources import lake
+from plantrisk.sources import buckets, lake
 
 
 def filing_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,19 +111,16 @@ def read_committed(spark: SparkSession, table_root: str) -> DataFrame:
 
 def _upsert_by_key(spark: SparkSession, table_root: str, key: str, flatten=None):
     """foreachBatch writer that merges the batch's rows into the committed table by ``key``
-    (NULL-safe), as a new committed version. Rows carry absolute values taken from streaming
+    (NULL-safe), rewriting only the buckets of these rows. Rows carry absolute values taken from streaming
     state, so replaying a batch after a failure writes the same table again."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = (flatten(batch) if flatten else batch).persist()
-        current = lake.current(spark, table_root)
-        merged = batch
-        if current is not None:
-            old = spark.read.parquet(current)
-            keys = batch.select(F.col(key).alias("_k"))
-            merged = old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti").unionByName(batch.select(*old.columns))
-        attempt = lake.new_attempt(table_root)
-        merged.write.mode("errorifexists").parquet(attempt)
-        lake.commit(spark, table_root, attempt, {"batch": batch_id})
+        keys = batch.select(F.col(key).alias("_k"))
+
+        def merge(old: DataFrame | None) -> DataFrame:
+            return batch if old is None else old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti").unionByName(batch)
+
+        buckets.change(spark, table_root, [key], batch, merge)
         batch.unpersist()
     return write
 
@@ -133,6 +130,14 @@ def _flat_latest(batch: DataFrame) -> DataFrame:
                         "filings")
 
 
+def latest_filings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The facility table that :func:`upsert_latest_filings` keeps."""
+    table = buckets.read(spark, table_root)
+    if table is None:
+        raise ValueError(f"nothing committed under {table_root}")
+    return table
+
+
 def upsert_latest_filings(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str,
                           trigger_available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:

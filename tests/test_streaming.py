@@ -41,7 +41,7 @@ def test_latest_upsert_matches_batch_latest(spark):
     SF.upsert_latest_filings(spark, src, table, ck)
     _land(raw.filings.where("FacilityID not in (2, 5, 6)"), src)  # older filings arrive late
     SF.upsert_latest_filings(spark, src, table, ck)
-    got = {r.EPAFacilityID: (r.SubmissionID, r.filings) for r in SF.read_committed(spark, table).collect()}
+    got = {r.EPAFacilityID: (r.SubmissionID, r.filings) for r in SF.latest_filings(spark, table).collect()}
     assert got == {"A": (2, 3), "B": (4, 2), "C": (6, 1)}
 
 
