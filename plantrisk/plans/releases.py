@@ -71,6 +71,17 @@ def check_lookups(raw: RawTables) -> None:
         assert_unique_key(raw.tables()[name], key, name)
 
 
+def outputs_of(raw: RawTables, sub_rows: DataFrame, acc_rows: DataFrame) -> dict[str, DataFrame]:
+    """The five published outputs, cut from shared wide rows per filing and per report."""
+    return {
+        "facilities": D.facilities(raw, rows=sub_rows),
+        "submissions": sub_rows.select(*D.SUBMISSION_COLUMNS),
+        "accidents": D.accidents(raw, rows=acc_rows),
+        "accidents-with-duplicates": D.accident_entries(raw, rows=acc_rows),
+        "naics-codes": D.naics_codes(raw),
+    }
+
+
 def export_release(spark: SparkSession, raw: RawTables, release_root: str) -> DataFrame:
     """Build and write the five outputs as one CSV release under ``release_root``. A rerun after a
     stop writes a fresh attempt and commits it; the half-written attempt is never read.
@@ -84,13 +95,7 @@ def export_release(spark: SparkSession, raw: RawTables, release_root: str) -> Da
     acc_rows = D.accident_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run_concurrently({"submissions": sub_rows.count, "accidents": acc_rows.count})
-        outputs = {
-            "facilities": D.facilities(raw, rows=sub_rows),
-            "submissions": sub_rows.select(*D.SUBMISSION_COLUMNS),
-            "accidents": D.accidents(raw, rows=acc_rows),
-            "accidents-with-duplicates": D.accident_entries(raw, rows=acc_rows),
-            "naics-codes": D.naics_codes(raw),
-        }
+        outputs = outputs_of(raw, sub_rows, acc_rows)
         attempt = lake.new_attempt(release_root)
         counts = run_concurrently({
             name: (lambda df=df, name=name: write_csv(df, os.path.join(attempt, name), RELEASE_ORDER[name]()))
@@ -172,9 +177,11 @@ def diff_published(raw: RawTables, dataset: str, cutoff: str = DEFAULT_AS_OF) ->
 
 
 def release_change_column_counts(raw: RawTables, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per (output, column): keys present in both releases whose cell text changed."""
-    parts = [diff_published(raw, name, cutoff).flat().where(F.col("change_type") == "changed")
-             .select(F.lit(name).alias("dataset"), "column_name") for name in RELEASE_KEYS]
+    """Per (output, column): keys present in both releases whose cell text changed. The outputs of a release are cut
+    from the same rows, so that Spark shuffles the child tables once for all of them."""
+    old, new = (outputs_of(r, D.submission_rows(r), D.accident_rows(r)) for r in (raw.as_of(cutoff), raw))
+    parts = [keyed_diff(as_text(old[name]), as_text(new[name]), key).flat().where(F.col("change_type") == "changed")
+             .select(F.lit(name).alias("dataset"), "column_name") for name, key in RELEASE_KEYS.items()]
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from plantrisk.sources import lake
 
-BUCKETS = 64
+BUCKETS = 32
 
 
 def _bucket(key: list[str], buckets: int) -> Column:
