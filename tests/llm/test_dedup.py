@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -137,3 +138,37 @@ def test_passages_match_plain_search(docs):
         want[i] = len(gone)
     assert {r.doc_id: r.removed_sentences for r in remove_repeated_passages(docs, least).collect()} == want
     assert sum(want.values()) > 1000
+
+
+def test_long_passages_cut_mid_sentence_stay_in_one_document(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    docs = spark.createDataFrame([
+        (1, f"First begins {passage} and ends."), (2, f"Second opens\n{passage.upper()} then closes."), (3, passage),
+        (4, " ".join(passage.split()[:49])), (5, "again " * 200)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_words) for r in remove_repeated_passages(docs).collect()}
+    assert found == {1: (f"First begins {passage} and ends.", 0), 2: ("Second opens\nthen closes.", 60), 3: ("", 60),
+                     4: (" ".join(passage.split()[:49]), 0), 5: ("again " * 50, 150)}
+
+
+def test_long_passages_match_plain_search(spark):
+    """Texts spliced from pieces of a few others, without sentence ends; every span is looked up, one by one."""
+    rng, size = random.Random(3), 12
+    pool = [[f"w{rng.randrange(400)}" for _ in range(300)] for _ in range(4)] + [["a", "b"] * 150]
+    split = {}
+    for i in range(300):
+        split[i] = []
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(280)
+            split[i] += rng.choice(pool)[at:at + rng.randrange(1, 40)] + [f"own{rng.randrange(10**9)}"] * rng.randrange(2)
+    first, want = {}, {}
+    for i, words in split.items():
+        gone = set()
+        for at in range(len(words) - size + 1):
+            owner, place = first.setdefault(tuple(words[at:at + size]), (i, at))
+            if owner != i or at >= place + size:
+                gone |= set(range(at, at + size))
+        want[i] = " ".join(w for j, w in enumerate(words) if j not in gone), len(gone)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in split.items()], "doc_id long, text string").repartition(3)
+    found = remove_repeated_passages(docs, min_words=10_000, min_span=size).collect()
+    assert {r.doc_id: (r.text.strip(), r.removed_words) for r in found} == want
+    assert sum(n for _, n in want.values()) > 5000
