@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-K, WINDOW = 5, 16
+K, WINDOW = 3, 4
 
 
 def _bind(value: Column, body) -> Column:

@@ -78,6 +78,12 @@ def test_fingerprints_take_the_rightmost_of_equal_hashes(spark):
     assert tuple(first)[1:] == (1.0, 0.0, 1.0, "")
 
 
+def test_half_of_a_short_text_keeps_a_fingerprint_hash(spark):
+    rows = [(" ".join(f"w{i}x{j}" for j in range(12)), " ".join(f"w{i}x{j}" if j < 6 else f"other{j}" for j in range(12))) for i in range(50)]
+    alike = spark.createDataFrame(rows, "a string, b string").select(likeness(winnow(F.col("a")), winnow(F.col("b"))).alias("alike"))
+    assert all(0 < r.alike < 1 for r in alike.collect())
+
+
 def plain_targets(sizes: dict, weights=(5, 2, 1), share=1.5) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
