@@ -106,8 +106,7 @@ class Questions:
         self.contexts = np.concatenate((mix(one_word) & ~PAIR, mix(two_words) | PAIR))
         self.sizes = np.concatenate((two_sizes, three_sizes))
         next_words = (self.known >> HALF).astype(np.uint32)
-        after_two = next_words & np.uint32(0xFFFFFF00)  # 24 bits tell the few words after a pair apart
-        self.next_words = np.concatenate((next_words[pairs % n], after_two[triples % n]))
+        self.next_words = np.concatenate((next_words[pairs % n], next_words[triples % n]))
         self.counts = np.concatenate((np.bincount(pair[train], minlength=len(pairs)), np.bincount(triple[train[inside]], minlength=len(triples))))
 
         owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantrisk.llm.bpe import PerfectHash, decoder, encode
 from plantrisk.llm.fingerprint import as_text, likeness, winnow
 from plantrisk.llm.language_id import LanguageModel, declared_language, identify_languages, page_text, url_host
-from plantrisk.llm.language_model import score_documents
+from plantrisk.llm.language_model import Questions, _packed, _packed_steps, score_documents
 from plantrisk.llm.mixing import mix_sources, repeat_by_source
 from plantrisk.llm.near_dedup import PLACES, signatures
 from plantrisk.llm.ngram_trie import PROBABILITY, STEP, EliasFano, Trie
@@ -225,3 +225,12 @@ def test_page_evidence(spark):
         (None, None), ("plain", "nonsense")], "html string, url string")
     found = pages.select(page_text("html").alias("t"), declared_language(F.col("html")).alias("d"), url_host(F.col("url")).alias("h")).collect()
     assert [(r.t and r.t.split(), r.d, r.h) for r in found] == [(["Été", "&", "hiver"], "fr", "www.example.fr"), (None, None, None), (["plain"], None, None)]
+
+
+def test_next_words_with_similar_hashes_stay_apart():
+    """Two texts of three words differ in their last word, and there only in the lowest bit that is kept."""
+    known = np.array([1, 2, 3 << 40, 4 << 40, 5 << 40, (5 << 40) + (1 << 32)], np.uint64)  # end, start, four words
+    block = {"known": _packed_steps(known), "codes": _packed(np.array([2, 3, 4, 0, 2, 3, 5, 0], np.uint32)), "lengths": [4, 4], "train": [True, True]}
+    asked = Questions(block)
+    owner = np.repeat(np.arange(len(asked.sizes)), asked.sizes)
+    assert len(set(zip(owner.tolist(), asked.next_words.tolist(), strict=True))) == len(owner)
