@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantrisk.llm import bpe, exact_dedup, language_id, language_model, licenses, mixing, near_dedup, secret_scan, substring_dedup
+from plantrisk.llm import bpe, divergence, exact_dedup, language_id, language_model, licenses, mixing, near_dedup, quality, secret_scan, substring_dedup
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +91,16 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).select("doc_id", "text", (~held_out).alias("train"))
     return language_model.score_documents(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learnt from labels of three quarters of the documents."""
+    docs, apart = _documents(spark, root), quality.held_out("doc_id", 4, 2)
+    model = quality.train_quality(docs, spark.read.parquet(f"{root}/labels.parquet").where(~apart))
+    return quality.score_quality(docs, model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their use of terms, from one another and from the language."""
+    return divergence.compare_sources(_documents(spark, root))
