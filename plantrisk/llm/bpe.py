@@ -14,13 +14,13 @@ from __future__ import annotations
 import base64
 import heapq
 import sys
-import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,15 @@ SLICE_BYTES = 1_000_000
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
-    of = {"L": LETTER, "N": NUMBER}
-    out = np.array([of.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
-    out[[c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]] = WHITE
+    """The class of every code point. The pattern engine of the ``tiktoken`` library is asked, since Python's own tables
+    are of another Unicode version."""
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype=np.uint32), np.s_[0xD800:0xE000])  # without surrogates
+    text = points.tobytes().decode("utf-32-le")
+    out = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        one_byte = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        matches = bytes(one_byte.encode_ordinary(text)).decode()
+        out[np.frombuffer(matches.encode("utf-32-le"), np.uint32)] = kind
     return out
 
 

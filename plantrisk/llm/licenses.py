@@ -100,9 +100,11 @@ def _automaton() -> ahocorasick.Automaton:
 def _scan(text: bytes, words: bytes) -> tuple[list[dict], float]:
     """(matches, score) of a text, given also with spaces for everything between its words."""
     line = f" {b' '.join(words.split()).decode()} "
-    matches, score = [], 0.0
+    matches, score, at, passed = [], 0.0, 0, 0  # spaces passed before a place
     for last, phrase in _automaton().iter(line):
-        at = line.count(" ", 0, last - len(phrase))
+        start = last - len(phrase)  # close to the last one, though perhaps before it
+        at += line.count(" ", passed, start) - line.count(" ", start, passed)
+        passed = start
         if phrase == TAG_WORDS:
             continue
         label, sure = NOTICES.get(phrase) or (BASE_PHRASES[phrase], BASE_CONFIDENCE)

@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # 20 bits, so that adding whole numbers to the offset is exact.
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    joined = placed.join(F.broadcast(targets.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))) \
+    joined = placed.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))) \
         .withColumn("rate", rate).withColumn("offset", offset)
     copies = F.floor(F.col("place") * F.col("rate") + F.col("offset")) - F.floor((F.col("place") - 1) * F.col("rate") + F.col("offset"))
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"))

@@ -8,6 +8,7 @@ its log-likelihood ratio per character favours the random model by a margin.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +94,7 @@ def _spans(column: pa.Array, model: RandomnessModel) -> list[list[tuple[int, int
     """(start, kind, end) in code points for each text, in order."""
     data, offsets = flat(column)
     raw, lower = data.tobytes(), LOWER[data].tobytes()
+    points_before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(column))]
 
     def texts_with(where: bytes, what: bytes) -> Iterator[int]:
@@ -106,7 +108,7 @@ def _spans(column: pa.Array, model: RandomnessModel) -> list[list[tuple[int, int
         return raw[offsets[i]:offsets[i + 1]].decode()
 
     def points(i: int, start: int, end: int) -> tuple[int, int]:
-        before = len(raw[offsets[i]:start].decode())
+        before = int(points_before[start] - points_before[offsets[i]])
         return before, before + end - start  # these spans are ASCII
 
     for i in sorted({i for word in SECRET_WORDS for i in texts_with(lower, word)}):
@@ -116,15 +118,21 @@ def _spans(column: pa.Array, model: RandomnessModel) -> list[list[tuple[int, int
     for start, end, i in zip(*_long_runs(HEX[data], offsets, MIN_HEX), strict=True):
         a, b = points(i, start, end)
         found[i].append((a, 2, b))
-    base = [tuple(x) for x in found]
+    base = [[sorted((s, e) for s, k, e in x if k == kind) for kind in range(3)] for x in found]
     for start, end, i in zip(*_long_runs(CODES[data] < len(ALPHABET), offsets, MIN_RANDOM), strict=True):
         if model.is_random(raw[start:end]):
             a, b = points(i, start, end)
-            if not any(s <= a and b <= e or a <= s and e <= b for s, _, e in base[i]):
+            if not any(_nested(a, b, spans) for spans in base[i]):
                 found[i].append((a, 3, b))
     return [sorted(x) for x in found]
 
 
+def _nested(a: int, b: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether one of the ascending spans, which do not overlap, contains ``a`` to ``b`` or lies within."""
+    after = bisect_left(spans, (a, 0))
+    return any(s <= a and b <= e or a <= s and e <= b for s, e in spans[max(0, after - 1):after + 1])
+
+
 def _long_runs(inside: np.ndarray, offsets: np.ndarray, least: int) -> tuple[list[int], list[int], list[int]]:
     starts, ends, text = runs(inside, offsets)
     long = ends - starts >= least
