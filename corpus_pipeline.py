@@ -38,9 +38,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    groups = group_near_copies(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies. Id and text together name a document, as ids may repeat."""
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    groups = group_near_copies(docs.select(key.alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, key == dropped["dropped"], "left_anti")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
