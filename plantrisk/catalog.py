@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantrisk.plans import analytics as A
+from plantrisk.plans import chemicals as C
 from plantrisk.plans import datasets as D
 from plantrisk.plans import history as H
+from plantrisk.plans import places as P
 from plantrisk.plans import releases as R
 from plantrisk.plans import views as V
+from plantrisk.plans import year_summaries as Y
 from plantrisk.session import fresh_dir
 from plantrisk.sources.raw import RawTables
 
@@ -328,3 +331,33 @@ def incremental_release_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def register_named_views(spark: SparkSession, root: str) -> DataFrame:
     return V.register_named_views(spark, _raw(spark, root))
+
+
+def undeclared_chemical_releases(spark: SparkSession, root: str) -> DataFrame:
+    return C.undeclared_chemical_releases(_raw(spark, root))
+
+
+def accident_free_time_by_chemical(spark: SparkSession, root: str) -> DataFrame:
+    return C.accident_free_time_by_chemical(_raw(spark, root))
+
+
+def chemical_sets_held_together(spark: SparkSession, root: str) -> DataFrame:
+    return C.chemical_sets_held_together(_raw(spark, root))
+
+
+def held_quantity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return C.held_quantity_breaks(_raw(spark, root))
+
+
+def nearest_same_chemical_facilities(spark: SparkSession, root: str) -> DataFrame:
+    return P.nearest_same_chemical_facilities(_raw(spark, root))
+
+
+def accident_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    return P.accident_hot_spots(_raw(spark, root))
+
+
+def facilities_by_year_range(spark: SparkSession, root: str) -> DataFrame:
+    summaries = fresh_dir(spark, "year-summaries")
+    Y.add_summaries(_raw(spark, root).filings, summaries)
+    return Y.facilities_by_year_range(spark, summaries)

@@ -42,11 +42,12 @@ FOLDED = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.lowe
 
 
 def case_fold(c: Column) -> Column:
-    """Full Unicode case folding. Only texts that hold one of the ``FOLDED`` characters are taken apart."""
+    """Full Unicode case folding. ASCII texts are only lower-cased, and only texts that hold one of the ``FOLDED``
+    characters are taken apart."""
     lower = F.lower(c)
     table = F.map_from_arrays(F.lit(list(FOLDED)), F.lit(list(FOLDED.values())))
     folded = F.array_join(F.transform(F.split(lower, ""), lambda x: F.coalesce(F.try_element_at(table, x), x)), "")
-    return F.when(lower.rlike(f"[{''.join(FOLDED)}]"), folded).otherwise(lower)
+    return F.when(F.octet_length(c) == F.char_length(c), lower).when(lower.rlike(f"[{''.join(FOLDED)}]"), folded).otherwise(lower)
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -26,6 +26,7 @@ from plantrisk.functions.text import address_key, normalize_name, zip5
 from plantrisk.operators.graph import bipartite_components
 from plantrisk.operators.sequence import group_sequence
 from plantrisk.plans import datasets as D
+from plantrisk.session import saved
 from plantrisk.sources.raw import RawTables
 
 DEATH_COLUMNS = ["DeathsWorkers", "DeathsPublicResponders", "DeathsPublic", "OffsiteDeaths"]
@@ -555,7 +556,7 @@ def facility_company_components(raw: RawTables) -> DataFrame:
     f = raw.filings.where(F.col("EPAFacilityID").isNotNull())
     names = F.array(normalize_name("ParentCompanyName"), normalize_name("Company2Name"),
                     normalize_name("OperatorName"))
-    edges = (f.select("EPAFacilityID", F.explode(names).alias("name")).where(F.col("name").isNotNull()))
+    edges = saved(f.select("EPAFacilityID", F.explode(names).alias("name")).where(F.col("name").isNotNull()).distinct(), "owners")
     nodes = f.select("EPAFacilityID").distinct()
     fac_labels, name_labels = bipartite_components(edges, "EPAFacilityID", "name", nodes=nodes)
     sizes = fac_labels.groupBy("label").agg(F.count(F.lit(1)).alias("facilities"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; applied only where the session leaves them unset.
 DEFAULT_CONF = {
@@ -51,3 +51,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     base = checkpoint_root(spark)
     # getCheckpointDir appends a per-application uuid folder; keep work beside it.
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder in the shared work folder and read back. Unlike a checkpoint, it is computed once and
+    its size is known to later joins."""
+    at = fresh_dir(df.sparkSession, label)
+    df.write.parquet(at)
+    return df.sparkSession.read.schema(df.schema).parquet(at)
