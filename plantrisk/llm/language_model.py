@@ -25,6 +25,7 @@ from plantrisk.llm.text import mix, slices, stored, words
 
 BLOCK_BYTES = 6_000_000
 SHARD_TOKENS = 600_000  # of the corpus, per shard
+COMMON_WORDS = 1 << 18  # of the corpus, whose places in a list stand for them in messages
 END, START = np.uint64(1), np.uint64(2)  # hashes of the tokens around each text
 HALF, LOWER_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 PAIR = np.uint64(1 << 31)  # set in the hashes of contexts of two words, which so come after the others
@@ -75,13 +76,39 @@ def _listed(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
 
 
+def _labels(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """32 bits for each word: the place of a common word in its list, which compresses well, else half of its hash."""
+    labels = (words >> HALF).astype(np.uint32)
+    labels[labels < COMMON_WORDS] |= np.uint32(COMMON_WORDS)
+    if len(common):
+        order = np.argsort(common)
+        at = np.minimum(np.searchsorted(common, words, sorter=order), len(common) - 1)
+        found = common[order[at]] == words
+        labels[found] = order[at[found]]
+    return labels
+
+
+def _common_words(blocks: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words of all blocks, most frequent first. Scores do not depend on them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for known, codes in zip(batch["known"], batch["codes"], strict=True):
+                words = _summed(known.as_py(), np.uint64)
+                times = np.bincount(_numbers(codes.as_py(), np.uint32), minlength=len(words))
+                yield pa.RecordBatch.from_pydict({"word": pa.array(words[times > 1].view(np.int64)), "times": pa.array(times[times > 1])})
+
+    counts = blocks.select("known", "codes").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    found = counts.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toArrow()
+    return found.sort_by([("times", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64)
+
+
 class Questions:
     """The distinct n-grams of a block, in an order that depends on the block alone.
 
     ``context_of`` and ``gram_of`` tell for each token and order (2, then 3) which context and n-gram are its own, or
-    -1 at the start of a text, where the longer context does not exist."""
+    -1 at the start of a text, where the longer context does not exist. ``common`` has hashes of common words."""
 
-    def __init__(self, block: dict):
+    def __init__(self, block: dict, common: np.ndarray):
         known = _summed(block["known"], np.uint64)
         order = np.argsort(known)
         self.known, code = known[order], np.argsort(order)[_numbers(block["codes"], np.uint32)]
@@ -105,7 +132,7 @@ class Questions:
         one_word, two_words = self.known[two] + np.uint64(3), self.known[pairs[three] // n] * np.uint64(5) + self.known[pairs[three] % n]
         self.contexts = np.concatenate((mix(one_word) & ~PAIR, mix(two_words) | PAIR))
         self.sizes = np.concatenate((two_sizes, three_sizes))
-        next_words = (self.known >> HALF).astype(np.uint32)
+        next_words = _labels(self.known, common)
         self.next_words = np.concatenate((next_words[pairs % n], next_words[triples % n]))
         self.counts = np.concatenate((np.bincount(pair[train], minlength=len(pairs)), np.bincount(triple[train[inside]], minlength=len(triples))))
 
@@ -131,15 +158,15 @@ class Questions:
                 yield s, np.arange(words[s], words[s + 1]), order[contexts[s]:contexts[s + 1]], gram[grams[s]:grams[s + 1]]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], shards: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):  # one block at a time is in memory
             block = batch.slice(i, 1).to_pylist()[0]
-            q, rows = Questions(block), []
+            q, rows = Questions(block, common), []
             for shard, word, context, gram in q.by_shard(shards):
                 rows.append({"shard": shard, "block": block["block"], "words": _packed_steps(q.known[word]), "word_counts": _packed(q.word_counts[word].astype(np.uint32)),
                              "contexts": _packed_steps(q.contexts[context].astype(np.uint32)), "sizes": _packed(q.sizes[context].astype(np.uint32)),
-                             "next_words": _packed_steps(q.next_words[gram]), "counts": _packed(q.counts[gram].astype(np.uint32))})
+                             "next_words": _packed(q.next_words[gram]), "counts": _packed(q.counts[gram].astype(np.uint32))})
             yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -160,7 +187,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
     contexts, context_ends = parts("contexts", np.uint32, _summed)
     contexts, context = np.unique(contexts, return_inverse=True)
-    grams, gram_ends = parts("next_words", np.uint32, _summed)
+    grams, gram_ends = parts("next_words", np.uint32)
     grams = (np.repeat(context, parts("sizes", np.uint32)[0]).astype(np.uint64) << HALF) | grams
     grams, gram = np.unique(grams, return_inverse=True)
     counts = np.bincount(gram, weights=parts("counts", np.uint32)[0]).astype(np.int64)
@@ -177,9 +204,9 @@ def _answer(table: pa.Table) -> pa.Table:
                      "distinct": np.where(first, (totals > 0).sum(), 0), "tokens": np.where(first, totals.sum(), 0)})
 
 
-def _score(block: pa.Table, answers: pa.Table, shards: int, n_train: int, n_distinct: int) -> pa.Table:
+def _score(block: pa.Table, answers: pa.Table, shards: int, common: np.ndarray, n_train: int, n_distinct: int) -> pa.Table:
     ids, block = block["ids"].combine_chunks().flatten(), block.to_pylist()[0]
-    q = Questions(block)
+    q = Questions(block, common)
     totals, rests, shares = np.zeros(len(q.known), np.int64), np.ones(len(q.sizes), np.uint8), np.zeros(len(q.counts), np.uint8)
     answer = {row["shard"]: row for row in answers.to_pylist()}
     for shard, word, context, gram in q.by_shard(shards):
@@ -209,13 +236,14 @@ def score_documents(docs: DataFrame, train_col: str = "train", id_col: str = "do
     blocks = stored(rows.mapInArrow(_blocks, f"""block long, n_tokens long, known binary, codes binary,
         lengths array<long>, train array<boolean>, ids array<{id_type}>"""), "blocks")
     shards = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS + 1
+    shared = docs.sparkSession.sparkContext.broadcast(_common_words(blocks))  # at most 2 MB
 
-    questions = blocks.mapInArrow(lambda b: _ask(b, shards), "shard long, block long, " + ", ".join(f"{f} binary" for f in FIELDS))
+    questions = blocks.mapInArrow(lambda b: _ask(b, shards, shared.value), "shard long, block long, " + ", ".join(f"{f} binary" for f in FIELDS))
     answers = stored(questions.repartition(shards // 2 + 1, "shard").groupBy("shard").applyInArrow(
         _answer, "block long, shard long, totals binary, rests binary, shares binary, distinct long, tokens long"), "answers")
     sums = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
     n_train, n_distinct = sums["n"], sums["v"]
     scored = blocks.groupBy("block").cogroup(answers.drop("distinct", "tokens").groupBy("block")).applyInArrow(
-        lambda b, a: _score(b, a, shards, n_train, n_distinct),
+        lambda b, a: _score(b, a, shards, shared.value, n_train, n_distinct),
         f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")

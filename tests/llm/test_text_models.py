@@ -50,6 +50,17 @@ def test_tokens_equal_those_of_a_known_encoder(spark, docs, no_docs):
     assert encode(no_docs, path).count() == 0
 
 
+def test_every_character_is_cut_as_by_a_known_encoder(spark, tmp_path):
+    """With a token for every two bytes, the tokens of a text show where it was cut."""
+    tokens = [bytes([b]) for b in range(256)] + [bytes([a, b]) for a in range(256) for b in range(256)]
+    (tmp_path / "pairs").write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
+    known = tiktoken.Encoding("pairs", pat_str=PATTERN, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens)})
+    text = "".join(f"a{c}1{c}!{c} {c}" for c in map(chr, range(0x110000)) if not "\ud800" <= c <= "\udfff")
+    parts = [text[i:i + 500_000] for i in range(0, len(text), 500_000)]
+    for r in encode(spark.createDataFrame(list(enumerate(parts)), "doc_id long, text string"), str(tmp_path / "pairs")).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == known.encode_ordinary(parts[r.doc_id])
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     assert sorted(PerfectHash(keys)(keys)) == list(range(5000))
@@ -231,6 +242,6 @@ def test_next_words_with_similar_hashes_stay_apart():
     """Two texts of three words differ in their last word, and there only in the lowest bit that is kept."""
     known = np.array([1, 2, 3 << 40, 4 << 40, 5 << 40, (5 << 40) + (1 << 32)], np.uint64)  # end, start, four words
     block = {"known": _packed_steps(known), "codes": _packed(np.array([2, 3, 4, 0, 2, 3, 5, 0], np.uint32)), "lengths": [4, 4], "train": [True, True]}
-    asked = Questions(block)
+    asked = Questions(block, np.array([4 << 40], np.uint64))
     owner = np.repeat(np.arange(len(asked.sizes)), asked.sizes)
     assert len(set(zip(owner.tolist(), asked.next_words.tolist(), strict=True))) == len(owner)
