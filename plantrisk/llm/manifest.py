@@ -146,16 +146,20 @@ def _block_leaves(rows: pa.Table, blocks: pa.Table) -> pa.Table:
     inside = block_paths(block["nodes"], block["leaves"], block["levels"])
     places = (rows["place"].to_numpy() % BLOCK).tolist()
     paths = pa.array([inside[i] + block["path"] for i in places], pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())])))
-    return rows.drop_columns(["part"]).append_column("path", paths)
+    rows = rows.drop_columns(["part"]).append_column("path", paths)
+    for name in ("subroot", "top"):
+        rows = rows.append_column(name, pa.array([block[name]] * len(places), pa.string()))
+    return rows
 
 
 def _with_paths(leaves: DataFrame, tiers: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``leaves`` with the siblings up to the root that ``above(tree, path)`` leads to from each tree's own root."""
-    up = above.select("tree", F.lit(0).cast("long").alias("block"), "path")
+    """``leaves`` with the siblings on their way up. ``above(tree, path, subroot, top)`` has those that follow after each
+    tree's own root, and two digests that go to all of its leaves."""
+    up = above.select("tree", F.lit(0).cast("long").alias("block"), "path", "subroot", "top")
     for tier, rows in zip(reversed(tiers), [*(t.select("tree", F.col("block").alias("place")) for t in reversed(tiers[:-1])), leaves], strict=True):
         part = F.expr(f"place div {BLOCK}").alias("part")
         blocks = tier.join(up, ["tree", "block"])
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", path {PATH}"
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", path {PATH}, subroot string, top string"
         found = rows.select("*", part).groupBy("tree", "part").cogroup(blocks.groupBy("tree", "block")).applyInArrow(_block_leaves, schema)
         up = found if rows is leaves else found.withColumnRenamed("place", "block")
     return up
@@ -179,19 +183,16 @@ def prove_documents(docs: DataFrame, leaf: Column, id_col: str = "doc_id", sourc
     subroots = tiers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("of"), F.col("root").alias("digest"))
     subroots = _numbered(subroots, [F.asc("of")])
     upper = build_tiers(subroots)
-    top = upper[-1].select("tree", F.col("root").alias("top"))
-    nothing = top.select("tree", F.array().cast(PATH).alias("path"))
-    above = _with_paths(subroots, upper, nothing).join(top, "tree") \
-        .select(F.col("of").alias("tree"), F.col("digest").alias("subroot"), "top", "path")
-    above = stored(above, "subroots")
-
-    proofs = _with_paths(leaves, tiers, above.select("tree", "path"))
-    return proofs.join(above.select("tree", "subroot", "top"), "tree").select(
+    top = upper[-1].select("tree", F.array().cast(PATH).alias("path"), F.lit("").alias("subroot"), F.col("root").alias("top"))
+    above = _with_paths(subroots, upper, top).select(F.col("of").alias("tree"), "path", F.col("digest").alias("subroot"), "top")
+    proofs = _with_paths(leaves, tiers, stored(above, "subroots"))
+    return proofs.select(
         F.col("id").alias(id_col), F.col("digest").alias("leaf"), "subroot", F.col("top").alias("root"), "path",
         *[F.col(f"carry_{name}").alias(name) for name in carry])
 
 
 def _numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` with their ``place`` from 0 within their ``tree`` and its number ``n`` of rows."""
-    placed = stored(group_sequence(rows, "tree", order, seq="place").withColumn("place", F.col("place") - 1), "leaves")
-    return placed.join(placed.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "tree")
+    """``rows`` with their ``place`` from 0 within their ``tree`` and its number ``n`` of rows. They are stored after the
+    join, so that what follows spreads them by block and not by tree."""
+    placed = stored(group_sequence(rows, "tree", order, seq="place").withColumn("place", F.col("place") - 1), "places")
+    return stored(placed.join(placed.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "tree"), "leaves")
