@@ -24,7 +24,7 @@ from plantrisk.llm.text import LOWER, flat, runs, slices, stored
 
 SCALE = 1_000_000_000
 PRIOR = 5  # added to every count
-TILE_COUNTS = 400_000  # of the matrix, per task
+TILE_COUNTS = 50_000  # of the matrix, per task
 BAND = 256  # sources whose pairs one task compares
 FRONTIER = 1 << 19  # pairs of areas that are followed at a time
 SLICE_BYTES = 8_000_000
