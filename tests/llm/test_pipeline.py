@@ -29,3 +29,11 @@ def test_pipeline_on_documents(spark, sf0001):
 def test_stages_take_empty_tables(spark, no_docs):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0, name
+
+
+def test_a_repeated_id_costs_no_unrelated_document(spark):
+    text = " ".join(f"stone{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (2, "A text of its own, which only shares the id."), (3, "Another text " * 9), (3, text + " now")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.one_of_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 3 and rows[2][1] in kept and rows[3][1] in kept
