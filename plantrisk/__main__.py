@@ -4,6 +4,7 @@ Jobs:
   export   RAW RELEASE_ROOT            build and write the five CSV outputs
   as-of    RAW RELEASES_ROOT [CUTOFF]  rebuild the release as it stood at CUTOFF
   changes  OLD_RELEASE NEW_RELEASE OUT compare two releases, write change sets
+  update   OLD_RELEASE CHANGES OUT     apply change sets to a release, write the new release
   ingest   SOURCE LAKE_ROOT            land the raw tables under declared schemas
   validate RAW QUARANTINE_ROOT         count rule violations, quarantine offending rows
 """
@@ -34,6 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("old_release")
     c.add_argument("new_release")
     c.add_argument("out", nargs="?", default=None)
+    u = sub.add_parser("update")
+    u.add_argument("old_release")
+    u.add_argument("changes")
+    u.add_argument("out")
     i = sub.add_parser("ingest")
     i.add_argument("source")
     i.add_argument("lake_root")
@@ -49,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         out = R.export_release_as_of(spark, RawTables.load(spark, args.raw), args.releases_root, args.cutoff)
     elif args.job == "changes":
         out = R.release_changes(spark, args.old_release, args.new_release, args.out)
+    elif args.job == "update":
+        out = R.update_release(spark, args.old_release, args.changes, args.out)
     elif args.job == "ingest":
         out = R.ingest_raw_tables(spark, args.source, args.lake_root)
     else:

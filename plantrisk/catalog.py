@@ -256,13 +256,13 @@ def export_release_as_of(spark: SparkSession, root: str) -> DataFrame:
     return R.export_release_as_of(spark, _raw(spark, root), fresh_dir(spark, "releases"))
 
 
-def _changes(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
-    """Changes between the past and the current release: their counts, and the folder of the change sets."""
+def _changes(spark: SparkSession, root: str) -> tuple[DataFrame, str, str]:
+    """Changes between the past and the current release: their counts, and the folders of the change sets and the past release."""
     base = fresh_dir(spark, "releases")
     raw, old, new, changes = _raw(spark, root), *(os.path.join(base, x) for x in ("old", "new", "changes"))
     R.run_concurrently({"old": lambda: R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), old),
                         "new": lambda: R.export_release(spark, raw, new)})
-    return R.release_changes(spark, old, new, changes), changes
+    return R.release_changes(spark, old, new, changes), changes, old
 
 
 def release_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -274,6 +274,14 @@ def release_changes_json(spark: SparkSession, root: str) -> DataFrame:
     return R.read_change_sets(spark, _changes(spark, root)[1])
 
 
+def release_from_change_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of the current release as it is made from the past release and the change sets between them."""
+    _, changes, old = _changes(spark, root)
+    updated = fresh_dir(spark, "updated-release")
+    R.update_release(spark, old, changes, updated)
+    return R.release_cells(R.read_release(spark, updated))
+
+
 def release_from_landing(spark: SparkSession, root: str) -> DataFrame:
     """Lands the past and then the current raw tables in one folder, and builds a release after each landing from
     that folder alone. Returns (landing, dataset, rows)."""

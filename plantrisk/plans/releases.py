@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from plantrisk.functions.render import as_text
 from plantrisk.operators.diff import KeyedDiff, keyed_diff
 from plantrisk.operators.lookup import assert_unique_key
+from plantrisk.operators.patch import RECORD, apply_change_set
 from plantrisk.plans import datasets as D
 from plantrisk.schemas import LOOKUP_KEYS, RAW_SCHEMAS, RELEASE_KEYS
 from plantrisk.sources import buckets, lake
@@ -30,7 +31,8 @@ DEFAULT_AS_OF = "2024-01-01"
 
 
 def _desc(*cols: str) -> list[Column]:
-    return [F.col(c).desc() for c in cols]
+    """Descending; ids by number, also where a release was read back as text."""
+    return [F.col(c).cast("long" if c in ("SubmissionID", "AccidentHistoryID") else "string").desc() for c in cols]
 
 
 # Published order of each output (the facility and code tables are written by key).
@@ -148,11 +150,10 @@ def read_change_sets(spark: SparkSession, root: str) -> DataFrame:
     """What the committed change sets under ``root`` hold, one row per value: (dataset, section, key, column_name,
     old_value, new_value). An empty section has one row with nothing but its dataset and name."""
     base = lake.resolve(spark, root)
-    schema = "section string, key string, row map<string,string>, changes map<string,array<string>>, column string"
     null = F.lit(None).cast("string")
     parts = []
     for name in RELEASE_KEYS:
-        records = spark.read.schema(schema).json(os.path.join(base, name))
+        records = spark.read.schema(RECORD).json(os.path.join(base, name))
         value = F.struct(null.alias("column_name"), null.alias("old_value"), null.alias("new_value"))
         whole = F.transform(F.map_entries("row"), lambda e: F.struct(
             e["key"].alias("column_name"), F.when(F.col("section") == "removed", e["value"]).alias("old_value"),
@@ -168,6 +169,32 @@ def read_change_sets(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def update_release(spark: SparkSession, old_release: str, change_sets: str, out_root: str) -> DataFrame:
+    """Bring a CSV release up to date from its change sets alone and write the result as a release under ``out_root``.
+    Nothing is committed unless all five change sets fit; the old release is only read. Returns (dataset, rows)."""
+    old, base = read_release(spark, old_release), lake.resolve(spark, change_sets)
+    attempt = lake.new_attempt(out_root)
+
+    def update(name: str, key: str) -> int:
+        # A broken line must not pass for a missing record.
+        records = spark.read.schema(RECORD).option("mode", "FAILFAST").json(os.path.join(base, name))
+        return write_csv(apply_change_set(old[name], records, key), os.path.join(attempt, name), RELEASE_ORDER[name]())
+
+    counts = run_concurrently({name: (lambda n=name, k=key: update(n, k)) for name, key in RELEASE_KEYS.items()})
+    lake.commit(spark, out_root, attempt, counts)
+    return spark.createDataFrame(list(counts.items()), "dataset string, rows long")
+
+
+def release_cells(release: dict[str, DataFrame]) -> DataFrame:
+    """Every cell of a release as text, NULL as '': (dataset, key, column_name, value)."""
+    def text(c: str) -> Column:
+        return F.coalesce(F.col(f"`{c}`"), F.lit(""))
+
+    parts = [df.select(F.lit(name).alias("dataset"), text(RELEASE_KEYS[name]).alias("key"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in df.columns]))) for name, df in release.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def diff_published(raw: RawTables, dataset: str, cutoff: str = DEFAULT_AS_OF) -> KeyedDiff:
     """Keyed diff of one published output between the as-of-``cutoff`` release and the current
     one, compared as release text (no files involved)."""
