@@ -81,6 +81,14 @@ def test_fingerprints(spark, docs):
             assert any(start <= p < start + window for p in places)
 
 
+def test_fingerprints_keep_the_smallest_hash_of_each_window(spark, docs):
+    short = docs.where("length(text) < 20000").select(winnow(F.col("text"), 3, 1).alias("every"), winnow(F.col("text"), 3, 4).alias("kept"))
+    for r in short.collect():
+        every = [(h, -p) for h, p in r.every]
+        want = {min(every[i:i + 4]) for i in range(max(1, len(every) - 3))} if every else set()
+        assert {(h, -p) for h, p in r.kept} == want
+
+
 def test_fingerprints_take_the_rightmost_of_equal_hashes(spark):
     row = spark.createDataFrame([("a a a a a a", "a a a a a a", None)], "x string, y string, z string").select(
         winnow(F.col("x"), 1, 3).alias("x"), winnow(F.col("y"), 1, 3).alias("y"), winnow(F.col("z")).alias("z"))
@@ -134,6 +142,17 @@ def test_mix_meets_targets(spark, no_docs):
     assert mix_sources(no_docs).count() == 0 and repeat_by_source(no_docs).columns == no_docs.columns
 
 
+def test_mix_takes_its_share_of_every_stretch_of_sizes(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randrange(1, 50), rng.choice(["a", "a", "b", None])) for i in range(600)]
+    source, taken, place = {i: s for i, _, s in rows}, Counter(), Counter()
+    for r in sorted(mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect(), key=lambda r: (-r.size, r.doc_id)):
+        s = source[r.doc_id]
+        taken[s] += r.copies
+        place[s] += 1
+        assert abs(taken[s] - place[s] * r.target / r.source_size) < 1 + 1e-9
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(2)
     errors = []
