@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from plantrisk.functions.render import as_text
 from plantrisk.operators.diff import KeyedDiff, keyed_diff
@@ -270,68 +271,81 @@ def _unusable(q: Column) -> Column:
     return q.isNull() | F.isnan(q) | (q >= F.lit(9.223372036854775808e18)) | (q < F.lit(-9.223372036854775808e18))
 
 
+def _matched(rows: DataFrame, column: str, keys: DataFrame, mark: str) -> DataFrame:
+    """``rows`` with a column ``mark`` that is NULL where ``column`` is NULL or not among ``keys`` (one column)."""
+    return rows.join(keys.toDF(mark).distinct(), F.col(column) == F.col(mark), "left")
+
+
 def _repeated(df: DataFrame, key: str) -> DataFrame:
-    dup = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return df.join(dup, key, "left_semi")
-
-
-def validation_rules(raw: RawTables) -> list[tuple[str, str, DataFrame]]:
-    """(table, rule, offending rows) for every rule checked before a release."""
-    f, p, a = raw.filings, raw.processes, raw.accidents
-    pc, ac, pn = raw.process_chemicals, raw.accident_chemicals, raw.process_naics
-    chem_ids = raw.chemicals.select("ChemicalID")
-    filing_ids = f.select(F.col("FacilityID").alias("_fid"))
-    rules = [(name, "duplicate_key", _repeated(raw.tables()[name], key)) for name, key in LOOKUP_KEYS.items()]
-    rules += [
-        ("raw_filings", "duplicate_key", _repeated(f, "FacilityID")),
-        ("raw_filings", "null_facility", f.where(F.col("EPAFacilityID").isNull())),
-        ("raw_filings", "unknown_reason", f.where(F.col("RMPSubmissionReasonCode").isNotNull()).join(
-            raw.reasons.select("LookupCode"),
-            F.col("RMPSubmissionReasonCode") == F.col("LookupCode"), "left_anti")),
-        ("raw_processes", "orphan", p.join(filing_ids, p["FacilityID"] == filing_ids["_fid"], "left_anti")),
-        ("raw_accidents", "orphan", a.join(filing_ids, a["FacilityID"] == filing_ids["_fid"], "left_anti")),
-        ("raw_accidents", "null_date", a.where(F.col("AccidentDate").isNull())),
-        ("raw_process_chemicals", "orphan", pc.join(p.select(F.col("ProcessID").alias("_pid")),
-                                                    pc["ProcessID"] == F.col("_pid"), "left_anti")),
-        ("raw_process_chemicals", "unknown_chemical",
-         pc.where(F.col("ChemicalID").isNotNull()).join(chem_ids, "ChemicalID", "left_anti")),
-        ("raw_process_chemicals", "unusable_quantity", pc.where(_unusable(F.col("Quantity")))),
-        ("raw_accident_chemicals", "orphan", ac.join(a.select(F.col("AccidentHistoryID").alias("_aid")),
-                                                     ac["AccidentHistoryID"] == F.col("_aid"), "left_anti")),
-        ("raw_accident_chemicals", "unknown_chemical",
-         ac.where(F.col("ChemicalID").isNotNull()).join(chem_ids, "ChemicalID", "left_anti")),
-        ("raw_accident_chemicals", "unusable_quantity", ac.where(_unusable(F.col("QuantityReleased")))),
-        ("raw_process_naics", "orphan", pn.join(p.select(F.col("ProcessID").alias("_pid")),
-                                                pn["ProcessID"] == F.col("_pid"), "left_anti")),
-        ("raw_process_naics", "unknown_code", pn.where(F.col("NAICSCode").isNotNull()).join(
-            raw.naics.select("NAICS_CODE"), F.col("NAICSCode") == F.col("NAICS_CODE"), "left_anti")),
-    ]
-    return rules
+    return df.groupBy(key).count().where("count > 1").select(key)
+
+
+def validation_rules(raw: RawTables) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
+    """For every raw table, its rows with what they match in other tables, and each rule as a condition that holds
+    for offending rows. All rules of a table look at the same rows, so one pass over it finds all offences."""
+    missing = {m: F.col(m).isNull() for m in ("_parent", "_code")}
+    twice = {"duplicate_key": F.col("_twice").isNotNull()}
+    filings, processes, accidents = (df.select(key) for df, key in (
+        (raw.filings, "FacilityID"), (raw.processes, "ProcessID"), (raw.accidents, "AccidentHistoryID")))
+    chemicals, reasons, naics = (raw.tables()[name].select(key) for name, key in LOOKUP_KEYS.items())
+
+    def held(rows: DataFrame, parent: str, parents: DataFrame, quantity: str) -> tuple[DataFrame, dict[str, Column]]:
+        return _matched(_matched(rows, parent, parents, "_parent"), "ChemicalID", chemicals, "_code"), {
+            "orphan": missing["_parent"], "unknown_chemical": F.col("ChemicalID").isNotNull() & missing["_code"],
+            "unusable_quantity": _unusable(F.col(quantity))}
+
+    rules = {name: (_matched(raw.tables()[name], key, _repeated(raw.tables()[name], key), "_twice"), twice)
+             for name, key in LOOKUP_KEYS.items()}
+    return rules | {
+        "raw_filings": (
+            _matched(_matched(raw.filings, "FacilityID", _repeated(raw.filings, "FacilityID"), "_twice"),
+                     "RMPSubmissionReasonCode", reasons, "_code"),
+            twice | {"null_facility": F.col("EPAFacilityID").isNull(),
+                     "unknown_reason": F.col("RMPSubmissionReasonCode").isNotNull() & missing["_code"]}),
+        "raw_processes": (_matched(raw.processes, "FacilityID", filings, "_parent"), {"orphan": missing["_parent"]}),
+        "raw_accidents": (_matched(raw.accidents, "FacilityID", filings, "_parent"),
+                          {"orphan": missing["_parent"], "null_date": F.col("AccidentDate").isNull()}),
+        "raw_process_chemicals": held(raw.process_chemicals, "ProcessID", processes, "Quantity"),
+        "raw_accident_chemicals": held(raw.accident_chemicals, "AccidentHistoryID", accidents, "QuantityReleased"),
+        "raw_process_naics": (
+            _matched(_matched(raw.process_naics, "ProcessID", processes, "_parent"), "NAICSCode", naics, "_code"),
+            {"orphan": missing["_parent"], "unknown_code": F.col("NAICSCode").isNotNull() & missing["_code"]}),
+    }
 
 
 def validate_raw_tables(spark: SparkSession, raw: RawTables, quarantine_root: str,
                         fail_on_duplicate_lookup: bool = True) -> DataFrame:
-    """Count rule violations, writing each rule's offending rows to its own quarantine table
-    (``<attempt>/<table>/<rule>``). Raises after writing when a code table repeats a key.
-    Returns (table, rule, rows), zero counts included."""
+    """Count rule violations and write the offending rows, with all their columns, to ``<attempt>/<table>/rule=<rule>``;
+    a row that breaks several rules is in each of their folders. Raises after writing when a code table repeats a key.
+    Returns (table, rule, rows), zero counts included. See :func:`quarantined`."""
     attempt = lake.new_attempt(quarantine_root)
 
-    def quarantine(table: str, rule: str, bad: DataFrame) -> tuple:
-        obs = Observation(f"{table}-{rule}-{uuid.uuid4().hex[:8]}")
-        bad.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            os.path.join(attempt, table, rule))
-        return (table, rule, int(obs.get["rows"]))
-
-    counts = list(run_concurrently({f"{t}/{r}": (lambda t=t, r=r, b=b: quarantine(t, r, b))
-                                    for t, r, b in validation_rules(raw)}).values())
+    def quarantine(table: str, rows: DataFrame, rules: dict[str, Column]) -> dict[str, int]:
+        obs = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
+        broken = F.array_compact(F.array(*[F.when(holds, F.lit(rule)) for rule, holds in rules.items()]))
+        rows.select(*raw.tables()[table].columns, F.explode(broken).alias("rule")) \
+            .observe(obs, *[F.count_if(F.col("rule") == rule).alias(rule) for rule in rules]) \
+            .write.partitionBy("rule").mode("errorifexists").parquet(os.path.join(attempt, table))
+        return obs.get
+
+    found = run_concurrently({t: (lambda t=t, rows=rows, rules=rules: quarantine(t, rows, rules))
+                              for t, (rows, rules) in validation_rules(raw).items()})
+    counts = [(t, rule, int(n)) for t, of_table in found.items() for rule, n in of_table.items()]
     lake.commit(spark, quarantine_root, attempt, {f"{t}/{r}": n for t, r, n in counts})
     if fail_on_duplicate_lookup:
-        bad = [f"{t}: {n} rows" for t, r, n in counts if t in LOOKUP_KEYS and r == "duplicate_key" and n]
+        bad = [f"{t}: {n} rows" for t, r, n in counts if t in LOOKUP_KEYS and n]
         if bad:
             raise ValueError("code table keys repeat: " + "; ".join(bad))
     return spark.createDataFrame(counts, "table string, rule string, rows long")
 
 
+def quarantined(spark: SparkSession, quarantine_root: str, table: str, rule: str) -> DataFrame:
+    """The rows of ``table`` that broke ``rule`` in the newest validation."""
+    schema = StructType([*RAW_SCHEMAS[table].fields, StructField("rule", StringType())])
+    return spark.read.schema(schema).parquet(os.path.join(lake.resolve(spark, quarantine_root), table)) \
+        .where(F.col("rule") == rule).drop("rule")
+
+
 def csv_release_roundtrip(spark: SparkSession, raw: RawTables, out_root: str) -> DataFrame:
     """Write facilities and submissions as CSV, read them back as text and count rows and cells
     whose text differs from what was written (NULL equal to ''). Returns
