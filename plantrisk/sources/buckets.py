@@ -1,7 +1,8 @@
 """Tables kept up to date by rewriting only what changes.
 
 Rows are spread over hash buckets of their key. A change writes the buckets that it touches into a new folder and
-commits where each bucket now is; all other buckets stay in the files they have. As with every table of
+commits where each bucket now is; all other buckets stay in the files they have. The number of buckets follows the
+size of the table, so that a small change to a large table stays small. As with every table of
 :mod:`plantrisk.sources.lake`, a change that stopped half-way is never read.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from plantrisk.sources import lake
 
 BUCKETS = 32
+BUCKET_ROWS = 1_000_000
 
 
 def _bucket(key: list[str], buckets: int) -> Column:
@@ -42,21 +44,32 @@ def read(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def change(spark: SparkSession, root: str, key: list[str], touched: DataFrame, merge: Callable[[DataFrame | None], DataFrame],
-           buckets: int = BUCKETS) -> None:
+           buckets: int = BUCKETS, bucket_rows: int = BUCKET_ROWS) -> None:
     """Replace the buckets that hold the keys of ``touched``. ``merge`` is given their present rows (None for a new
-    table) and returns what they hold from now on. A table keeps the number of ``buckets`` it was made with."""
+    table) and returns what they hold from now on.
+
+    A table starts with ``buckets``. Once they hold more than ``bucket_rows`` each on average, the next change spreads
+    the whole table over at least twice as many, so each row is moved only a few times however far the table grows."""
     state = _state(spark, root)
     buckets = state["buckets"] if state else buckets
     hit = {str(r[0]) for r in touched.select(_bucket(key, buckets)).distinct().collect()}
     if state and not hit:
         return
+    rows_held = sum(state.get("rows", {}).values()) if state else 0
+    if rows_held > buckets * bucket_rows:
+        hit = set(state["folders"])
+        while rows_held > buckets * bucket_rows:
+            buckets *= 2
     rows = merge(_rows(spark, state, hit) if state else None)
     schema = rows.schema.jsonValue()
     rows = rows.withColumn("bucket", _bucket(key, buckets))
     attempt = lake.new_attempt(root)
     # Rebalancing gives a small bucket one file and a large one several.
     rows.hint("rebalance", "bucket").write.partitionBy("bucket").mode("errorifexists").parquet(attempt)
-    written = spark.read.schema(rows.schema).parquet(attempt).select("bucket").distinct().collect()
-    folders = {b: folder for b, folder in (state["folders"] if state else {}).items() if b not in hit}
-    lake.commit(spark, root, attempt, {"buckets": buckets, "schema": schema,
-                                       "folders": folders | {str(r["bucket"]): attempt for r in written}})
+    written = {str(b): n for b, n in spark.read.schema(rows.schema).parquet(attempt).groupBy("bucket").agg(F.count(F.lit(1))).collect()}
+
+    def updated(part: str, new: dict) -> dict:
+        return {b: v for b, v in (state.get(part, {}) if state else {}).items() if b not in hit} | new
+
+    lake.commit(spark, root, attempt, {"buckets": buckets, "schema": schema, "rows": updated("rows", written),
+                                       "folders": updated("folders", dict.fromkeys(written, attempt))})

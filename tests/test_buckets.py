@@ -36,3 +36,23 @@ def test_stopped_change_and_emptied_buckets(spark):
     assert buckets.read(spark, root).columns == ["k", "v"] and buckets.read(spark, root).count() == 0
     buckets.change(spark, root, ["k"], rows.where("false"), lambda old: old)
     assert buckets.read(spark, root).count() == 0
+
+
+def test_a_growing_table_gets_more_buckets(spark):
+    root, want = tempfile.mkdtemp(prefix="buckets-"), {}
+
+    def put(first: int, last: int) -> int:
+        """Adds or replaces the keys of a range, and returns how many files of the table stay."""
+        value = len(want)
+        new = spark.range(first, last).selectExpr("cast(id as string) k", f"{value} v")
+        want.update(dict.fromkeys(map(str, range(first, last)), value))
+        before = set(buckets.read(spark, root).inputFiles()) if buckets.read(spark, root) else set()
+        buckets.change(spark, root, ["k"], new, lambda old: new if old is None else old.join(new, "k", "left_anti").unionByName(new),
+                       buckets=2, bucket_rows=10)
+        table = buckets.read(spark, root)
+        assert {r.k: r.v for r in table.collect()} == want and table.count() == len(want)
+        return len(before & set(table.inputFiles()))
+
+    put(0, 200)
+    assert put(199, 201) == 0  # spread anew, over 32 buckets
+    assert put(200, 202) >= 20
