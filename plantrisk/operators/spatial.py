@@ -1,8 +1,7 @@
 """Joins by distance on the Earth's surface, without comparing all points with all others.
 
-Points are placed in cubes of a grid in Earth-centred coordinates. Two points within one cube width of each other,
-along the surface and so also in a straight line, are in the same cube or in adjacent ones. Poles and the date line
-need no special case.
+Points are placed in cubes of a grid in Earth-centred coordinates. Two points within some distance of each other along
+the surface are also within it on each axis, which leaves few cubes to search. Poles and the date line need no special case.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from plantrisk.functions.geo import EARTH_RADIUS_KM, haversine_km
 from plantrisk.session import saved
 
 SPREAD_KM = 5000  # over the square root of a group's size: cubes that hold a few of its points
+CUBE_DIAGONAL = 1.74  # in cube widths, with room for the curve of the surface
 SMALL_GROUP = 50  # points that are compared with each other at once
 
 
@@ -24,25 +24,80 @@ def is_location(lat: Column, lng: Column) -> Column:
     return F.coalesce((F.abs(lat) <= 90) & (F.abs(lng) <= 180) & ~((lat == 0) & (lng == 0)), F.lit(False))
 
 
-def cube(lat: Column, lng: Column, width_km: Column | float) -> Column:
-    """The cube (x, y, z) that holds a point."""
+def _position(lat: Column, lng: Column, width_km: Column | float) -> dict[str, Column]:
+    """Where a point is, in cube widths from the Earth's centre."""
     phi, lam, r = F.radians(lat), F.radians(lng), F.lit(EARTH_RADIUS_KM) / width_km
-    return F.struct(F.floor(r * F.cos(phi) * F.cos(lam)).alias("x"), F.floor(r * F.cos(phi) * F.sin(lam)).alias("y"), F.floor(r * F.sin(phi)).alias("z"))
-
+    return {"x": r * F.cos(phi) * F.cos(lam), "y": r * F.cos(phi) * F.sin(lam), "z": r * F.sin(phi)}
 
-def in_cubes_around(points: DataFrame, lat: str, lng: str, width_km: Column | float) -> DataFrame:
-    """``points`` once for each of the 27 cubes in and around their own, as ``cube``."""
-    steps = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip((x, y, z), "xyz")]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-    here = cube(F.col(lat), F.col(lng), width_km)
-    return points.withColumn("_step", F.explode(steps)).withColumn("cube", F.struct(*[(here[n] + F.col("_step")[n]).alias(n) for n in "xyz"])).drop("_step")
 
-
-def pairs_within(points: DataFrame, km: float) -> DataFrame:
-    """(a, b, km) for every two different ids of ``points(id, lat, lng)`` at most ``km`` apart, in both orders."""
-    a = points.select(F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"), cube(F.col("lat"), F.col("lng"), km).alias("cube"))
-    b = in_cubes_around(points.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b")), "lat_b", "lng_b", km)
-    distance = haversine_km(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"))
-    return a.join(b, "cube").where("a != b").select("a", "b", distance.alias("km")).where(F.col("km") <= km)
+def cube(lat: Column, lng: Column, width_km: Column | float) -> Column:
+    """The cube (x, y, z) that holds a point."""
+    return F.struct(*[F.floor(c).alias(n) for n, c in _position(lat, lng, width_km).items()])
+
+
+def in_cubes_around(points: DataFrame, lat: str, lng: str, km: Column | float) -> DataFrame:
+    """``points`` once for each ``cube`` of twice that width with places up to ``km`` away: two on each axis, so eight."""
+    width, ends = 2 * km, (-0.5, 0.5)
+    steps = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip((x, y, z), "xyz")]) for x in ends for y in ends for z in ends])
+    here = _position(F.col(lat), F.col(lng), width)
+    # Spark takes the copies for as small as ``points``; they must not be sent whole to every executor.
+    return points.withColumn("_step", F.explode(steps)).withColumn(
+        "cube", F.struct(*[F.floor(here[n] + F.col("_step")[n]).alias(n) for n in "xyz"])).drop("_step").hint("merge")
+
+
+def pairs_within(points: DataFrame, km: float, asking: DataFrame | None = None) -> DataFrame:
+    """(a, b, km) for every two different ids of ``points(id, lat, lng)`` at most ``km`` apart, in both orders. With
+    ``asking``, of the same columns, ``a`` is one of those."""
+    a = in_cubes_around((points if asking is None else asking).select(F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a")), "lat_a", "lng_a", km)
+    b = points.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"), cube(F.col("lat"), F.col("lng"), 2 * km).alias("cube"))
+    return a.join(b, "cube").where("a != b").select("a", "b", _distance("lat_a", "lng_a", "lat_b", "lng_b").alias("km")).where(F.col("km") <= km)
+
+
+def _distance(*at: str) -> Column:
+    return haversine_km(*[F.col(c) for c in at])
+
+
+def area(lat: Column, lng: Column, km: float) -> Column:
+    """A cube so small that all points in it are at most ``km`` apart."""
+    return cube(lat, lng, km / CUBE_DIAGONAL)
+
+
+def near_areas(points: DataFrame, km: float) -> DataFrame:
+    """(a, b) for every two areas of ``points(area, lat, lng)`` with points at most ``km`` apart, a < b. All points of an
+    area must be at most ``km`` apart themselves.
+
+    Crowded areas are not compared point by point. Each part of an area is first represented by one of its points. If
+    those of two parts are near each other, so are the areas. If they are further apart than ``km`` and the size of both
+    parts, these hold no near points. What stays open is cut into finer parts, and in the end into places."""
+    def parts(coarse: Column, fine: Column, size: float) -> DataFrame:
+        at = F.struct("lat", "lng")
+        return points.groupBy("area", coarse.alias("coarse"), fine.alias("fine")).agg(F.min(at).alias("at"), F.max(at).alias("_other")).select(
+            "area", "coarse", "fine", "at.lat", "at.lng", F.when(F.col("at") == F.col("_other"), 0.0).otherwise(size).alias("size"))
+
+    def side(df: DataFrame, x: str) -> DataFrame:
+        return df.select(F.col("area").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("coarse", "fine", "lat", "lng", "size")])
+
+    lat, lng, one = F.col("lat"), F.col("lng"), F.lit("")
+    whole = saved(parts(one, one, km), "areas")
+    pairs = pairs_within(whole.withColumnRenamed("area", "id"), 3 * km).where("a < b") \
+        .join(whole.select(F.col("area").alias("a"), F.col("size").alias("size_a")), "a") \
+        .join(whole.select(F.col("area").alias("b"), F.col("size").alias("size_b")), "b") \
+        .select("a", "b", one.alias("fine_a"), one.alias("fine_b"), "km", F.expr("size_a + size_b").alias("size"))
+    found, coarse, size = [], one, km
+    while True:
+        pairs = saved(pairs, "parts")
+        found.append(pairs.where(F.col("km") <= km).select("a", "b").distinct())
+        left = pairs.where((F.col("km") > km) & (F.col("km") <= km + F.col("size")) & (F.col("size") > 0)).join(found[-1], ["a", "b"], "left_anti")
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        size /= 4
+        fine = F.to_json(cube(lat, lng, size / CUBE_DIAGONAL) if size > km / 100 else F.struct("lat", "lng"))
+        finer = parts(coarse, fine, size)
+        left = left.select("a", "b", F.col("fine_a").alias("coarse_a"), F.col("fine_b").alias("coarse_b"))
+        pairs = left.join(side(finer, "a"), ["a", "coarse_a"]).join(side(finer, "b"), ["b", "coarse_b"]) \
+            .select("a", "b", "fine_a", "fine_b", _distance("lat_a", "lng_a", "lat_b", "lng_b").alias("km"), F.expr("size_a + size_b").alias("size")) \
+            .where(F.col("km") <= km + F.col("size"))
+        coarse = fine
 
 
 def _ranked(asking: DataFrame, points: DataFrame, width_km: Column | None, k: int) -> DataFrame:
@@ -52,7 +107,7 @@ def _ranked(asking: DataFrame, points: DataFrame, width_km: Column | None, k: in
     if width_km is not None:
         keys.append("cube")
         asking = in_cubes_around(asking, "lat", "lng", width_km)
-        points = points.withColumn("cube", cube(F.col("lat"), F.col("lng"), width_km))
+        points = points.withColumn("cube", cube(F.col("lat"), F.col("lng"), 2 * width_km))
     asking = asking.select(*keys, "id", F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"))
     points = points.select(*keys, F.col("id").alias("neighbour"), "lat", "lng")
     near = asking.join(points, keys).where("id != neighbour").select("grp", "id", "neighbour", distance.alias("km"))

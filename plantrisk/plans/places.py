@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrisk.operators.graph import connected_components
-from plantrisk.operators.spatial import is_location, nearest_in_group, pairs_within
+from plantrisk.operators.spatial import area, is_location, near_areas, nearest_in_group, pairs_within
 from plantrisk.plans import datasets as D
 from plantrisk.plans.analytics import held_by_filing, latest_filings
 from plantrisk.session import saved
@@ -36,18 +36,22 @@ def accident_hot_spots(raw: RawTables, km: float = 10.0, least_accidents: int =
     the nearest. Re-reported accidents count once."""
     accidents = D.surviving_reports(raw).where("EPAFacilityID is not null and AccidentDate is not null") \
         .groupBy(F.col("EPAFacilityID").alias("id")).agg(F.count(F.lit(1)).alias("accidents"))
-    points = saved(located_facilities(raw).join(accidents, "id").select("id", "lat", "lng", "accidents"), "points")
-    near = saved(pairs_within(points, km), "near")
+    points = located_facilities(raw).join(accidents, "id").select("id", "lat", "lng", "accidents", area(F.col("lat"), F.col("lng"), km).alias("area"))
+    points = saved(points, "points")
+    points = saved(points.join(points.groupBy("area").agg(F.sum("accidents").alias("in_area")), "area"), "areas")
+    # All facilities of an area are near each other. Where they have enough accidents together, all are core; the other
+    # areas have few facilities, and only these need to look around.
+    near = saved(pairs_within(points, km, points.where(F.col("in_area") < least_accidents)), "near")
     around = near.join(points.select(F.col("id").alias("b"), "accidents"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("accidents").alias("around"))
-    points = points.join(around, "id", "left").withColumn("core", F.col("accidents") + F.coalesce("around", F.lit(0)) >= least_accidents)
-    points = saved(points.select("id", "accidents", "core"), "density")
-    core = points.where("core").select("id")
-
-    links = near.join(core.withColumnRenamed("id", "b"), "b")
-    between_cores = links.join(core.withColumnRenamed("id", "a"), "a").where("a < b")
-    spots = saved(core.join(connected_components(between_cores, "a", "b"), F.col("id") == F.col("node"), "left") \
-        .select("id", F.coalesce("root", "id").alias("hot_spot")), "spots")
-    nearest = links.groupBy(F.col("a").alias("id")).agg(F.min(F.struct("km", "b"))["b"].alias("by"))
-    by = F.when(F.col("core"), F.col("id")).otherwise(F.col("by"))
-    return points.join(nearest, "id", "left").withColumn("by", by).join(spots.withColumnRenamed("id", "by"), "by").select(
+    enough = F.greatest("in_area", F.col("accidents") + F.coalesce("around", F.lit(0))) >= least_accidents
+    points = saved(points.join(around, "id", "left").withColumn("core", enough).drop("around", "in_area"), "density")
+
+    core = points.where("core")
+    names = core.groupBy("area").agg(F.min("id").alias("name"))
+    core = saved(core.join(names, "area").select("id", "lat", "lng", F.col("name").alias("area"), "accidents"), "core")
+    roots = connected_components(near_areas(core, km), "a", "b")
+    spots = saved(core.join(roots, F.col("area") == F.col("node"), "left").select("id", F.coalesce("root", "area").alias("hot_spot"), "accidents"), "spots")
+    edge = near.join(points.where("not core").select(F.col("id").alias("a"), "accidents"), "a").join(spots.select(F.col("id").alias("b"), "hot_spot"), "b") \
+        .groupBy(F.col("a").alias("id")).agg(F.min(F.struct("km", "b", "hot_spot"))["hot_spot"].alias("hot_spot"), F.first("accidents").alias("accidents"))
+    return spots.withColumn("core", F.lit(True)).unionByName(edge.withColumn("core", F.lit(False))).select(
         F.col("id").alias("EPAFacilityID"), "hot_spot", "core", "accidents")
