@@ -89,3 +89,26 @@ def test_null_is_a_group_of_its_own(spark):
     rows = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "g string, k long")
     found = {(r.g, r.k): (r.seq, r.prev_k) for r in group_sequence(rows, "g", [F.col("k").asc()], lag=["k"]).collect()}
     assert found == {(None, 1): (1, None), (None, 2): (2, 1), ("a", 5): (1, None)}
+
+
+def test_a_past_release_written_with_the_current_one_equals_one_built_alone(spark, sf0001):
+    raw, root = RawTables.load(spark, sf0001), folder()
+    current, past, alone = (os.path.join(root, x) for x in ("current", "past", "alone"))
+    R.export_release(spark, raw, current, past)
+    R.export_release(spark, raw.as_of(R.DEFAULT_AS_OF), alone)
+    found, want = R.read_release(spark, past), R.read_release(spark, alone)
+    for name in want:
+        assert found[name].count() == want[name].count() > 0
+        assert found[name].exceptAll(want[name]).count() == 0
+    ids = [int(r.SubmissionID) for r in R.read_release(spark, current)["submissions"].select("SubmissionID").collect()]
+    assert ids == sorted(ids, reverse=True) and len(ids) == raw.filings.count()
+    files = os.listdir(os.path.join(lake.current(spark, current), "submissions"))
+    assert any(f.endswith(".csv.gz") for f in files)
+
+
+def test_unusual_text_is_compared_as_it_is(spark):
+    odd = ['"quoted", \\ and \n', "\u0001\t\r", "é \U0001f600 \u2028", "", None]  # made up for the test
+    old = spark.createDataFrame([(str(i), v) for i, v in enumerate(odd)], "k string, v string")
+    assert keyed_diff(old, old, "k").flat().count() == 0
+    rows = {r.key: r.row["v"] for r in keyed_diff(old.where("false"), old, "k").rows.collect()}
+    assert rows == {str(i): v or "" for i, v in enumerate(odd)}
