@@ -381,11 +381,12 @@ def csv_release_roundtrip(spark: SparkSession, raw: RawTables, out_root: str) ->
     whose text differs from what was written (NULL equal to ''). Returns
     (dataset, rows_written, rows_read, cells_differing)."""
     attempt = lake.new_attempt(out_root)
-    results = []
+    filings, reports = release_rows(raw)
+    results, outputs = [], outputs_of(raw, saved(filings, "release-rows"), reports)
     for name in ("facilities", "submissions"):
-        df = PUBLISHED[name](raw)
+        df = outputs[name]
         path = os.path.join(attempt, name)
-        written = write_csv(df, path, RELEASE_ORDER[name]())
+        written = write_csv(df, path, RELEASE_ORDER[name](), "gzip")
         back = read_csv_text(spark, path)
         diff = keyed_diff(as_text(df), back, RELEASE_KEYS[name])
         shared = len(df.columns) - 1
