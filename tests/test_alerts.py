@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from types import SimpleNamespace
+
+import pandas as pd
 
 from plantrisk.schemas import FILINGS
-from plantrisk.streaming.alerts import EPOCH, alerts_of, due_day, overdue_alerts, watch_overdue_filings
+from plantrisk.streaming.alerts import EPOCH, _update, alerts_of, due_day, overdue_alerts, watch_overdue_filings
 
 
 def days(text: str) -> int:
@@ -36,3 +39,19 @@ def test_late_filings_correct_alerts(spark, tmp_path):
     # One alert is resolved by a later filing, the other withdrawn by one that came in time.
     assert arrive(("A", "2008-01-01", None), ("B", "2005-01-01", "2005-02-02")) == {(*a, "2008-01-01")}
     assert arrive(("A", "2001-01-01", None)) == {(*a, "2008-01-01")}
+
+
+def test_one_call_updates_many_facilities():
+    state = SimpleNamespace(exists=False, getCurrentWatermarkMs=lambda: days("2010-01-01") * 86_400_000, timer=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    state.setTimeoutTimestamp = lambda ms: vars(state).update(timer=ms // 86_400_000)
+
+    def told(*filings: tuple[str, str]) -> set[tuple]:
+        rows = pd.DataFrame([(f, days(d), False) for f, d in filings], columns=["EPAFacilityID", "filed", "ended"])
+        return {tuple(r) for out in _update((0,), iter([rows] if filings else []), state) for r in out.itertuples(index=False)}
+
+    assert told(("A", "2001-01-01"), ("B", "2007-01-01"), ("C", "2008-01-01")) == {("A", "2001-01-01", "2006-01-01", None)}
+    assert state.timer == days("2012-01-01")  # the next filing to fall due is B's
+    state.getCurrentWatermarkMs = lambda: days("2012-01-02") * 86_400_000
+    assert told() == {("B", "2007-01-01", "2012-01-01", None)} and state.timer == days("2013-01-01")
+    assert told(("A", "2005-01-01")) == {("A", "2005-01-01", "2010-01-01", None)}
