@@ -60,15 +60,18 @@ def facility_release_history(raw: RawTables, months: tuple[str, ...] = RELEASE_M
 
 def held_by_year(raw: RawTables, *columns: Column, first_year: int = 1999, last_year: int = 2024) -> DataFrame:
     """The held-chemical rows of every filing that was its registered facility's latest at the end of some year, with
-    FacilityID, ``from_step``, ChemicalID, ChemicalName, the ``years`` at whose end it was, and ``columns``."""
+    FacilityID, ChemicalID, ChemicalName, the ``years`` at whose end it was, the first and last of them (``from_step``,
+    ``to_step``), and ``columns``."""
     received = F.year(iso_date("ReceiptDate"))
     step = F.when(received <= last_year, F.greatest(received, F.lit(first_year)))
     latest = latest_filings_by_step(raw.filings.where(F.col("EPAFacilityID").isNotNull()), step, last_year,
                                     {"_dereg": day("DeRegistrationDate")})
     years = F.filter(F.sequence("from_step", "to_step"),
                      lambda y: F.col("_dereg").isNull() | (F.col("_dereg") > F.concat(y.cast("string"), F.lit("-12-31"))))
-    in_force = latest.select(F.col("SubmissionID").alias("FacilityID"), "from_step", years.alias("years")).where(F.size("years") > 0)
-    return held_by_filing(raw, in_force).select("FacilityID", "from_step", "ChemicalID", "ChemicalName", "years", *columns)
+    # A deregistration only cuts years off the end.
+    in_force = latest.select(F.col("SubmissionID").alias("FacilityID"), "from_step", F.array_max(years).alias("to_step")).where("to_step is not null")
+    return held_by_filing(raw, in_force).select(
+        "FacilityID", "from_step", "to_step", "ChemicalID", "ChemicalName", F.sequence("from_step", "to_step").alias("years"), *columns)
 
 
 def chemical_inventory_by_year(raw: RawTables, first_year: int = 1999, last_year: int = 2024) -> DataFrame:
@@ -76,8 +79,8 @@ def chemical_inventory_by_year(raw: RawTables, first_year: int = 1999, last_year
     latest filing received until then. Facilities deregistered by that day are left out."""
     # One row per filing and chemical before the years are told apart: each year counts a facility once.
     held = held_by_year(raw, finite(F.col("Quantity")).alias("quantity"), first_year=first_year, last_year=last_year).groupBy("FacilityID", "from_step", "ChemicalID").agg(
-        F.first("ChemicalName").alias("ChemicalName"), F.first("years").alias("years"), F.sum("quantity").alias("quantity"))
-    per_year = held.withColumn("_year", F.explode("years")).groupBy(F.col("_year").cast("string").alias("year"), "ChemicalID")
+        F.first("ChemicalName").alias("ChemicalName"), F.first("to_step").alias("to_step"), F.sum("quantity").alias("quantity"))
+    per_year = held.withColumn("_year", F.explode(F.sequence("from_step", "to_step"))).groupBy(F.col("_year").cast("string").alias("year"), "ChemicalID")
     return per_year.agg(
         F.first("ChemicalName").alias("ChemicalName"), F.count(F.lit(1)).alias("facilities"), F.sum("quantity").alias("total_quantity"))
 

@@ -75,6 +75,13 @@ def test_breaks_start_from_medians(spark, sf0001):
     assert chemical_inventory_by_year(raw).count() >= len(rows)
 
 
+def test_quantities_are_counted_without_text(sf0001, spark, capsys):
+    """Rows with text in them are sorted to count them, which takes many times the memory."""
+    held_quantity_breaks(RawTables.load(spark, sf0001)).explain()
+    counts = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys" in line and "quantity#" in line]
+    assert counts and all("HashAggregate" in line for line in counts)
+
+
 def test_year_ranges_from_summaries_added_year_by_year(spark, tmp_path):
     rng = random.Random(6)
     rows = [(f"f{rng.randrange(900)}", rng.choice([" tx", "TX", "ks ", "", None]), f"{rng.randrange(1998, 2027)}-03-01 00:00:00") for _ in range(6000)]
