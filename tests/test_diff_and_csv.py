@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantrisk.functions.render import as_text
-from plantrisk.operators.diff import keyed_diff
+from plantrisk.operators.diff import keyed_diff, without_equal_rows
 from plantrisk.plans import releases as R
 from plantrisk.sources.csv_release import read_csv_text, write_csv
 from tests import fixture
@@ -56,6 +56,17 @@ def test_repeated_key_fails(spark):
         keyed_diff(old, new, "k").rows.count()
 
 
+def test_equal_rows_are_left_out_before_the_comparison(spark):
+    old = spark.createDataFrame([(str(i), f"v{i}", "x") for i in range(500)] + [(None, None, "x")], "k string, v string, gone string")
+    new = spark.createDataFrame([(str(i), f"v{i}" if i % 50 else "changed") for i in range(5, 505)] + [("", "")], "k string, v string")
+    left, right = without_equal_rows(old, new, "k")
+    assert left.count() < 30 and right.count() < 30 and left.columns == old.columns
+    flat = [{tuple(r) for r in keyed_diff(*sides, "k").flat().collect()} for sides in ((old, new), (left, right))]
+    assert flat[0] == flat[1] and len(flat[0]) == 5 + 5 + 10 - 1
+    with pytest.raises(Exception, match="repeated key"):
+        keyed_diff(*without_equal_rows(old.union(old), new, "k"), "k").rows.count()
+
+
 def test_applying_the_diff_to_old_gives_new(spark):
     old = spark.createDataFrame([(str(i), f"v{i}") for i in range(20)], "k string, v string")
     new = spark.createDataFrame([(str(i), f"v{i}" if i % 3 else "changed") for i in range(5, 25)], "k string, v string")
