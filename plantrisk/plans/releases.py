@@ -7,6 +7,7 @@ DataFrame describing what it wrote, built from counts gathered *during* the writ
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -419,8 +420,7 @@ def refresh_facilities(spark: SparkSession, raw: RawTables, table_root: str, new
     the new rows), and only the buckets that hold them are written again. Rerunning after a stop
     yields the same table. Returns the committed table."""
     touched = new_filings.select(F.col("EPAFacilityID").alias("_k")).distinct()
-    affected = raw.filings.join(touched, F.col("EPAFacilityID").eqNullSafe(F.col("_k")), "left_semi")
-    rebuilt = D.facilities(raw.restricted_to(affected))
+    rebuilt = D.facilities(raw, among=new_filings)
 
     def merge(existing: DataFrame | None) -> DataFrame:
         if existing is None:
@@ -436,7 +436,8 @@ def incremental_release_refresh(spark: SparkSession, raw: RawTables, table_root:
     """Start a facilities table from the data received before ``cutoff`` (unless one is already
     committed under ``table_root``), then merge in the facilities touched by all later filings."""
     if lake.current(spark, table_root) is None:
-        old = raw.as_of(cutoff)
+        # Child rows are only looked up from the latest of these filings, so they need not be cut down to them.
+        old = dataclasses.replace(raw, filings=raw.filings.where(F.col("ReceiptDate") < F.lit(cutoff)))
         buckets.change(spark, table_root, ["EPAFacilityID"], old.filings, lambda _: D.facilities(old))
     new_filings = raw.filings.where(~F.coalesce(F.col("ReceiptDate") < F.lit(cutoff), F.lit(False)))
     return refresh_facilities(spark, raw, table_root, new_filings)

@@ -128,6 +128,15 @@ def test_release_export_and_changes_on_fixture(spark):
     assert [r.SubmissionID for r in sub.collect()] == ["7", "6", "5", "4", "3", "2", "1"]
 
 
+def test_chosen_facilities_are_rows_of_the_whole_table(spark):
+    from plantrisk.plans import datasets as D
+    raw = fixture.build(spark)
+    every = {r.EPAFacilityID: r for r in D.facilities(raw).collect()}
+    some = [k for k in every if k is None or k == max(filter(None, every))]
+    among = spark.createDataFrame([(k,) for k in some * 2], "EPAFacilityID string")
+    assert {r.EPAFacilityID: r for r in D.facilities(raw, among).collect()} == {k: every[k] for k in some}
+
+
 def test_incremental_refresh_equals_full_build_and_is_restartable(spark):
     from plantrisk.plans import datasets as D
     raw = fixture.build(spark)
