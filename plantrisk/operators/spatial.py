@@ -35,9 +35,18 @@ def cube(lat: Column, lng: Column, width_km: Column | float) -> Column:
     return F.struct(*[F.floor(c).alias(n) for n, c in _position(lat, lng, width_km).items()])
 
 
-def in_cubes_around(points: DataFrame, lat: str, lng: str, km: Column | float) -> DataFrame:
-    """``points`` once for each ``cube`` of twice that width with places up to ``km`` away: two on each axis, so eight."""
+def in_cubes_around(points: DataFrame, lat: str, lng: str, km: Column | float, reach: Column | None = None) -> DataFrame:
+    """``points`` once for each ``cube`` of twice that width with places up to ``km`` away: two on each axis, so eight.
+    With ``reach``, which may be NULL, only for cubes with places up to that many km away."""
     width, ends = 2 * km, (-0.5, 0.5)
+    if reach is not None:
+        # A millimetre more, so that rounding loses no place.
+        part = F.coalesce(F.least(F.lit(1.0), (reach + 1e-6) / km), F.lit(1.0))
+        here = _position(F.col(lat), F.col(lng), width)
+        on_axis = {n: F.array_distinct(F.array(*[F.floor(c + end * part) for end in ends])) for n, c in here.items()}
+        for n, cubes in on_axis.items():
+            points = points.withColumn(f"_{n}", F.explode(cubes))
+        return points.withColumn("cube", F.struct(*[F.col(f"_{n}").alias(n) for n in "xyz"])).drop("_x", "_y", "_z").hint("merge")
     steps = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip((x, y, z), "xyz")]) for x in ends for y in ends for z in ends])
     here = _position(F.col(lat), F.col(lng), width)
     # Spark takes the copies for as small as ``points``; they must not be sent whole to every executor.
@@ -100,17 +109,31 @@ def near_areas(points: DataFrame, km: float) -> DataFrame:
         coarse = fine
 
 
+def _with_reach(points: DataFrame, width_km: Column, k: int) -> DataFrame:
+    """``points`` with ``reach``: how far away the ``k``-th nearest of the group is in the point's own cube (NULL with
+    fewer there). Nothing further away can be among the ``k`` nearest."""
+    points = points.withColumn("cube", cube(F.col("lat"), F.col("lng"), 2 * width_km))
+    others = points.select("grp", "cube", F.col("id").alias("neighbour"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"))
+    near = points.join(others, ["grp", "cube"]).withColumn("km", F.when(F.col("id") != F.col("neighbour"), _distance("lat", "lng", "lat_b", "lng_b")))
+    own = [c for c in points.columns if c != "cube"]
+    rank = F.row_number().over(Window.partitionBy("cube", *own).orderBy(F.col("km").asc_nulls_last()))
+    return near.withColumn("_rank", rank).groupBy("cube", *own).agg(F.min(F.when(F.col("_rank") == k, F.col("km"))).alias("reach")).drop("cube")
+
+
 def _ranked(asking: DataFrame, points: DataFrame, width_km: Column | None, k: int) -> DataFrame:
-    """The ``k`` nearest points of the same group in the cubes around each asking one, or anywhere without a width."""
+    """The ``k`` nearest points of the same group in the cubes around each asking one, or anywhere without a width. A
+    column ``reach`` of ``asking`` says how far away they can be."""
+    reach = F.col("reach") if "reach" in asking.columns else F.lit(None).cast("double")
     distance = haversine_km(F.col("lat_a"), F.col("lng_a"), F.col("lat"), F.col("lng"))
     keys = ["grp"]
     if width_km is not None:
         keys.append("cube")
-        asking = in_cubes_around(asking, "lat", "lng", width_km)
+        asking = in_cubes_around(asking, "lat", "lng", width_km, reach)
         points = points.withColumn("cube", cube(F.col("lat"), F.col("lng"), 2 * width_km))
-    asking = asking.select(*keys, "id", F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"))
+    asking = asking.select(*keys, "id", F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"), reach.alias("reach"))
     points = points.select(*keys, F.col("id").alias("neighbour"), "lat", "lng")
-    near = asking.join(points, keys).where("id != neighbour").select("grp", "id", "neighbour", distance.alias("km"))
+    near = asking.join(points, keys).where("id != neighbour").withColumn("km", distance) \
+        .where(F.col("reach").isNull() | (F.col("km") <= F.col("reach"))).select("grp", "id", "neighbour", "km")
     rank = F.row_number().over(Window.partitionBy("grp", "id").orderBy("km", "neighbour"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k)
 
@@ -121,7 +144,7 @@ def nearest_in_group(points: DataFrame, k: int) -> DataFrame:
 
     Small groups are compared as a whole. In the others, the search starts in cubes that hold a few points of the group
     on average. A point is done once its ``k``-th neighbour is closer than the cubes are wide, since all closer ones must
-    have been seen by then. The rest goes on with cubes three times as wide, so that only remote points look far."""
+    have been seen by then. Points with ``k`` others in their own cube look no further than these are. The rest goes on with cubes three times as wide, so that only remote points look far."""
     sizes = points.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
     sizes = saved(sizes, "sizes")
     points = saved(points.join(sizes, "grp"), "points")
@@ -130,7 +153,7 @@ def nearest_in_group(points: DataFrame, k: int) -> DataFrame:
     most, wider = large.agg(F.max("size")).first()[0] or 1, 1
     while wider * SPREAD_KM / most ** 0.5 < 2 * EARTH_RADIUS_KM and not left.isEmpty():
         width = wider * SPREAD_KM / F.sqrt("size")
-        ranked = saved(_ranked(left, large, width, k), "nearest")
+        ranked = saved(_ranked(_with_reach(left, width, k) if wider == 1 else left, large, width, k), "nearest")
         done = ranked.where(F.col("rank") == k).join(sizes, "grp").where(F.col("km") <= width).select("grp", "id")
         found.append(ranked.join(done, ["grp", "id"], "left_semi"))
         left = saved(left.join(done, ["grp", "id"], "left_anti"), "remote")

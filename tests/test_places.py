@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantrisk.operators.spatial import area, near_areas, pairs_within
+from plantrisk.operators.spatial import area, in_cubes_around, near_areas, nearest_in_group, pairs_within
 
 
 def distance(a: tuple, b: tuple) -> float:
@@ -34,3 +34,20 @@ def test_copies_for_the_cubes_around_are_not_broadcast(spark, capsys):
     points = spark.range(10).selectExpr("id", "id / 10D as lat", "2D as lng")
     pairs_within(points, 10).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_nearest_are_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    places = [(rng.gauss(40, 3), rng.gauss(-100, 5)) for _ in range(250)] + [(-80.0, 179.99), (-80.0, -179.99), (40.0, -100.0), (40.0, -100.0)]
+    rows = [(g, f"{i:03}", *at) for g, places in ((1, places), (2, places[:9]), (3, places[:1])) for i, at in enumerate(places)]
+    want = {(g, i, rank, j) for g, i, *at in rows
+            for rank, (_, j) in enumerate(sorted((distance(at, to), j) for h, j, *to in rows if h == g and j != i)[:3], 1)}
+    found = nearest_in_group(spark.createDataFrame(rows, "grp long, id string, lat double, lng double"), 3)
+    found = [(r.grp, r.id, r.rank, r.neighbour) for r in found.collect()]
+    assert set(found) == want and len(found) == len(want)
+
+
+def test_near_neighbours_need_few_cubes(spark):
+    points = spark.range(1000).selectExpr("id", "40 + id / 1000D as lat", "-100 + (id * 7 % 1000) / 1000D as lng")
+    copies = [in_cubes_around(points, "lat", "lng", F.lit(10.0), F.lit(reach).cast("double")).count() for reach in (0.5, None)]
+    assert copies[0] < 1500 and copies[1] == 8000
