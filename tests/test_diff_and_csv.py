@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import tempfile
 
@@ -67,6 +68,38 @@ def test_equal_rows_are_left_out_before_the_comparison(spark):
         keyed_diff(*without_equal_rows(old.union(old), new, "k"), "k").rows.count()
 
 
+def test_keys_count_both_sides(spark):
+    old = spark.createDataFrame([(None, "a", "x"), ("1", "b", "y"), ("2", None, None)], "k string, v string, w string")
+    new = spark.createDataFrame([("", "a", "z"), ("2", "", ""), ("3", "c", "z"), ("4", "d", "z")], "k string, v string, w string")
+    keys = {r.key: (r.in_old, r.in_new, r.cells_differing) for r in keyed_diff(old, new, "k").keys.collect()}
+    assert keys == {"": (True, True, 1), "1": (True, None, 2), "2": (True, True, 0), "3": (None, True, 2), "4": (None, True, 2)}
+
+
+def test_round_trip_reads_files_once_and_keeps_their_order(spark, monkeypatch):
+    written = {}
+
+    def write(df, path, order=None, compression="none"):
+        written[os.path.basename(path)] = path
+        return write_csv(df, path, order, compression)
+
+    def read(spark, path):
+        df = read_csv_text(spark, path)
+        df.count = lambda: pytest.fail("counting the rows reads the files again")
+        return df
+
+    monkeypatch.setattr(R, "write_csv", write)
+    monkeypatch.setattr(R, "FILE_ROWS", 2)
+    monkeypatch.setattr(R, "read_csv_text", read)
+    raw = fixture.build(spark)
+    none = dataclasses.replace(raw, filings=raw.filings.where("FacilityID < 0"))
+    found = [{r.dataset: tuple(r)[1:] for r in R.csv_release_roundtrip(spark, tables, tempfile.mkdtemp(prefix="trip-")).collect()} for tables in (none, raw)]
+    assert found == [{"facilities": (0, 0, 0), "submissions": (0, 0, 0)}, {"facilities": (4, 4, 0), "submissions": (7, 7, 0)}]
+    ids = []
+    for file in sorted(f for f in os.listdir(written["submissions"]) if f.endswith(".csv.gz")):
+        ids += [int(r.SubmissionID) for r in read_csv_text(spark, os.path.join(written["submissions"], file)).collect()]
+    assert ids == [7, 6, 5, 4, 3, 2, 1]
+
+
 def test_applying_the_diff_to_old_gives_new(spark):
     old = spark.createDataFrame([(str(i), f"v{i}") for i in range(20)], "k string, v string")
     new = spark.createDataFrame([(str(i), f"v{i}" if i % 3 else "changed") for i in range(5, 25)], "k string, v string")
