@@ -158,7 +158,10 @@ def export_release_as_of(spark: SparkSession, raw: RawTables, releases_root: str
                          cutoff: str = DEFAULT_AS_OF) -> DataFrame:
     """The release as it stood at ``cutoff`` (filings received before it, prior code table),
     written under ``<releases_root>/as-of-<cutoff>``. Returns (dataset, rows)."""
-    return export_release(spark, raw.as_of(cutoff), os.path.join(releases_root, f"as-of-{cutoff}"))
+    raw = raw.as_of(cutoff)
+    # Joins make these tables, and marks, lists and counts all start from them. The past filings are only a filter on a scan.
+    with on_disk(raw.processes, raw.accidents, raw.accident_chemicals):
+        return export_release(spark, raw, os.path.join(releases_root, f"as-of-{cutoff}"))
 
 
 def read_release(spark: SparkSession, release_root: str) -> dict[str, DataFrame]:

@@ -161,6 +161,21 @@ def test_release_export_and_changes_on_fixture(spark):
     assert [r.SubmissionID for r in sub.collect()] == ["7", "6", "5", "4", "3", "2", "1"]
 
 
+def test_past_tables_are_made_once_for_a_release(spark, monkeypatch):
+    raw, base, seen = fixture.build(spark), tempfile.mkdtemp(prefix="past-"), []
+
+    def export(spark, tables, root):
+        seen.extend([tables.processes, tables.accidents, tables.accident_chemicals])
+        assert all(df.storageLevel.useDisk for df in seen)
+        return export_release(spark, tables, root)
+
+    export_release = R.export_release
+    monkeypatch.setattr(R, "export_release", export)
+    counts = {r.dataset: r.rows for r in R.export_release_as_of(spark, raw, base, "2016-01-01").collect()}
+    assert counts["submissions"] == 3 and counts["naics-codes"] == 3
+    assert seen and not any(df.storageLevel.useDisk for df in seen)
+
+
 def test_chosen_facilities_are_rows_of_the_whole_table(spark):
     from plantrisk.plans import datasets as D
     raw = fixture.build(spark)
