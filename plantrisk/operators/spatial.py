nearest_same_chemical_facilities: limit wide searches by known neighbours

Symptom: The search for the nearest holders spilled to disk when tasks had little memory.
Evidence: At 10 times sf0.1, local[6] with a heap of 2 GB, all of the spill came from the second, wider search. Its 56,096 remote holders were paired with everything in the cubes around them, and 13.4 million pairs were sorted to keep three for each holder.
Fix: Nearly all of these holders have already seen three others. The distance to the third now limits which cubes the next search looks into and which pairs it sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1422 s, shuffle 7.93 -> 7.77 GB, spill 2.09 -> 0.00 GB, read 3.28 -> 3.29 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 7837 -> 6127 s, shuffle 49.31 -> 48.10 GB, spill 19.28 -> 0.16 GB, read 19.99 -> 20.04 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 2030 -> 1242 MB; with hot keys, at 1 GB of input CPU 1417 -> 1224 s, shuffle 6.23 -> 6.11 GB, spill 2.01 -> 0.00 GB, read 2.67 -> 2.68 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 998 -> 906 MB.

@@ -149,13 +149,15 @@ def nearest_in_group(points: DataFrame, k: int) -> DataFrame:
     sizes = saved(sizes, "sizes")
     points = saved(points.join(sizes, "grp"), "points")
     small, large = points.where(F.col("size") <= SMALL_GROUP), points.where(F.col("size") > SMALL_GROUP)
-    found, left = [_ranked(small, small, None, k)], large
+    found, left = [_ranked(small, small, None, k)], large.withColumn("reach", F.lit(None).cast("double"))
     most, wider = large.agg(F.max("size")).first()[0] or 1, 1
     while wider * SPREAD_KM / most ** 0.5 < 2 * EARTH_RADIUS_KM and not left.isEmpty():
         width = wider * SPREAD_KM / F.sqrt("size")
-        ranked = saved(_ranked(_with_reach(left, width, k) if wider == 1 else left, large, width, k), "nearest")
-        done = ranked.where(F.col("rank") == k).join(sizes, "grp").where(F.col("km") <= width).select("grp", "id")
+        ranked = saved(_ranked(_with_reach(large, width, k) if wider == 1 else left, large, width, k), "nearest")
+        last = ranked.where(F.col("rank") == k).select("grp", "id", F.col("km").alias("_last"))
+        done = last.join(sizes, "grp").where(F.col("_last") <= width).select("grp", "id")
         found.append(ranked.join(done, ["grp", "id"], "left_semi"))
-        left = saved(left.join(done, ["grp", "id"], "left_anti"), "remote")
+        left = left.join(last, ["grp", "id"], "left").where(F.col("_last").isNull() | (F.col("_last") > width))
+        left = saved(left.withColumn("reach", F.coalesce("_last", "reach")).drop("_last"), "remote")
         wider *= 3
     return reduce(DataFrame.unionByName, [*found, _ranked(left, large, None, k)])

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from plantrisk.operators import spatial
 from plantrisk.operators.spatial import area, in_cubes_around, near_areas, nearest_in_group, pairs_within
 
 
@@ -47,6 +48,26 @@ def test_nearest_are_those_of_all_pairs(spark):
     assert set(found) == want and len(found) == len(want)
 
 
+def test_wider_searches_look_no_further_than_known_neighbours(spark, monkeypatch):
+    asked, ranked = [], spatial._ranked
+
+    def rank(asking, points, width, k):
+        if width is not None:
+            asked.append(asking)
+        return ranked(asking, points, width, k)
+
+    monkeypatch.setattr(spatial, "_ranked", rank)
+    rng = random.Random(8)
+    # A crowd, others far from each other, and a point of the crowd that is there twice.
+    rows = [(1, f"{i:03}", rng.gauss(40, 1), rng.gauss(-100, 1)) for i in range(60)] + [(1, f"{i}", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(100, 140)]
+    points = spark.createDataFrame([*rows, rows[0], (1, None, 40.0, -100.0), (None, "x", 40.0, -100.0)], "grp long, id string, lat double, lng double")
+    found = {(r.id, r.rank, r.neighbour) for r in nearest_in_group(points, 3).collect() if "000" not in (r.id, r.neighbour)}
+    want = {(i, rank, j) for _, i, *at in rows for rank, (_, j) in enumerate(sorted((distance(at, to), j) for _, j, *to in rows if j != i)[:3], 1)}
+    twice = {i for i, _, j in want if "000" in (i, j)}
+    assert {x for x in found if x[0] not in twice} == {x for x in want if x[0] not in twice}
+    assert any(asking.where("reach is not null").count() for asking in asked[1:])
+
+
 def test_near_neighbours_need_few_cubes(spark):
     points = spark.range(1000).selectExpr("id", "40 + id / 1000D as lat", "-100 + (id * 7 % 1000) / 1000D as lng")
     copies = [in_cubes_around(points, "lat", "lng", F.lit(10.0), F.lit(reach).cast("double")).count() for reach in (0.5, None)]
